@@ -11,12 +11,22 @@ from funnelkit.operators import cleaning, sessions
 from funnelkit.session import configure
 from funnelkit.sources import tables
 
-SQL_DIR = Path(__file__).parent
+SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL text of a job (DuckDB dialect), stored beside the jobs."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+def reference_sql(name: str) -> str | None:
+    """The reference SQL text of a job (DuckDB dialect), or None when it has none.
+
+    A job's file holds its final SELECT; the shared stage definitions are prefixed.
+    """
+    path = SQL_DIR / f"{name}.sql"
+    if not path.exists():
+        return None
+    return (SQL_DIR / "cleaning_stages.sql").read_text() + path.read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "cleaning_stages")
 
 
 class Inputs:
