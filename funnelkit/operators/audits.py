@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.functions.rates import numeric_bound
 from funnelkit.functions.steps import mask_is_complete_prefix, step_bit
 from funnelkit.functions.timestamps import FORMAT_CLASSES, parse_event_time, time_format
 from funnelkit.operators.cleaning import with_step_num
@@ -200,7 +201,7 @@ def check_constraints(tables: dict[str, DataFrame], rules: dict[str, TableRules]
         for c, limit in spec.max_length.items():
             figures.append(("max_length", c, F.count_if(F.char_length(F.col(c)) > F.lit(limit))))
         for c, (precision, scale) in spec.numeric_range.items():
-            bound = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
+            bound = numeric_bound(precision, scale)
             figures.append(("numeric_range", c, F.count_if(F.abs(F.col(c)) >= bound)))
         counts = df.agg(*[expr.cast("long").alias(f"_f{i}") for i, (_, _, expr) in enumerate(figures)])
         rows = F.array(

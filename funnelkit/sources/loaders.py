@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelkit.functions.rates import numeric_bound
 from funnelkit.schemas import LOG_COLUMNS, TABLE_RULES, TABLE_SCHEMAS, TableRules
 from funnelkit.sources.sinks import write_snapshot
 
@@ -34,7 +35,7 @@ def _too_long(col: str, limit: int) -> Column:
 
 
 def _out_of_range(col: str, precision: int, scale: int) -> Column:
-    bound = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
+    bound = numeric_bound(precision, scale)
     return F.coalesce(F.abs(F.col(col)) >= bound, F.lit(False))
 
 
