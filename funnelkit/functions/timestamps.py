@@ -19,7 +19,7 @@ shift a wall-clock time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whole-text, case-sensitive shapes (\d is an ASCII digit in Java regex, \s white space).
@@ -110,35 +110,45 @@ def fields_are_real(fields: Column) -> Column:
     return F.coalesce(ok & (d <= _days_in_month(y, mo)), F.lit(False))
 
 
-def parse_event_time(text: Column, event_type: Column, on_invalid: str = "error") -> Column:
-    """Struct(fmt, parsed_ts, timestamp_std) for an event-time text.
+def with_event_time(
+    df: DataFrame,
+    on_invalid: str = "error",
+    text: str = "timestamp",
+    event_type: str = "event_type",
+    keep_format: bool = False,
+) -> DataFrame:
+    """Adds parsed_ts (timestamp_ntz) and timestamp_std ('yyyy-MM-dd HH:mm') read from text.
 
     parsed_ts keeps seconds where the text has them; timestamp_std is the time cut to
-    the minute as 'yyyy-MM-dd HH:mm'. on_invalid='error' fails on impossible times,
-    'null' turns them into nulls.
+    the minute. on_invalid='error' fails on impossible times, 'null' turns them into
+    nulls. With keep_format the shape class is kept as column time_format.
+
+    The reading is staged in separate projections (shape, then fields, then checks),
+    each referring to the previous stage's columns, so every regular expression runs
+    once per row and the expression trees stay small.
     """
     if on_invalid not in ("error", "null"):
         raise ValueError("on_invalid must be 'error' or 'null'")
-    fmt = time_format(text, event_type)
-    fields = time_fields(text, fmt)
-    known = fmt != F.lit("unparsed")
-    real = known & fields_are_real(fields)
-    ts = F.make_timestamp_ntz(
-        fields["year"], fields["month"], fields["day"], fields["hour"], fields["minute"], fields["second"]
-    )
-    std = F.format_string(
-        "%04d-%02d-%02d %02d:%02d",
-        fields["year"], fields["month"], fields["day"], fields["hour"], fields["minute"],
-    )
-    parsed = F.when(real, ts)
+    staged = df.withColumn("_fmt", time_format(F.col(text), F.col(event_type)))
+    staged = staged.withColumn("_tf", time_fields(F.col(text), F.col("_fmt")))
+    staged = staged.withColumn("_known", F.col("_fmt") != F.lit("unparsed"))
+    staged = staged.withColumn("_real", F.col("_known") & fields_are_real(F.col("_tf")))
+    f = F.col("_tf")
+    ts = F.make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"])
+    parsed = F.when(F.col("_real"), ts)
     if on_invalid == "error":
-        parsed = F.when(known & ~real, F.raise_error(F.concat(F.lit("impossible event time: "), text))).otherwise(parsed)
-    return F.struct(
-        fmt.alias("fmt"),
-        parsed.alias("parsed_ts"),
-        F.when(real, std).alias("timestamp_std"),
-        (known & ~real).alias("impossible"),
+        impossible = F.col("_known") & ~F.col("_real")
+        parsed = F.when(impossible, F.raise_error(F.concat(F.lit("impossible event time: "), F.col(text)))).otherwise(
+            parsed
+        )
+    std = F.when(
+        F.col("_real"),
+        F.format_string("%04d-%02d-%02d %02d:%02d", f["year"], f["month"], f["day"], f["hour"], f["minute"]),
     )
+    out = staged.withColumns({"parsed_ts": parsed, "timestamp_std": std})
+    if keep_format:
+        out = out.withColumnRenamed("_fmt", "time_format")
+    return out.drop("_fmt", "_tf", "_known", "_real")
 
 
 def text_to_ntz(text: Column) -> Column:

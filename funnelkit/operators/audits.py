@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.rates import numeric_bound
 from funnelkit.functions.steps import mask_is_complete_prefix, step_bit
-from funnelkit.functions.timestamps import FORMAT_CLASSES, parse_event_time, time_format
+from funnelkit.functions.timestamps import FORMAT_CLASSES, time_format, with_event_time
 from funnelkit.operators.cleaning import with_step_num
 from funnelkit.operators.dimensions import broadcast_if_small, weather_by_date
 from funnelkit.schemas import DEFAULT_STEPS, LOG_COLUMNS, TABLE_RULES, UNKNOWN_STEP, TableRules
@@ -159,14 +159,16 @@ DELAY_BANDS = (("under_1m", 60), ("under_1h", 3600), ("under_1d", 86400))
 
 def late_arrival_report(events: DataFrame, on_invalid: str = "error") -> DataFrame:
     """Rows and sessions per band of delay between event time and collector receipt."""
-    parsed = parse_event_time(F.col("timestamp"), F.col("event_type"), on_invalid)["parsed_ts"]
+    timed = with_event_time(events.select("session_id", "timestamp", "event_type", "received_at"), on_invalid)
+    parsed = F.col("parsed_ts")
     micros = F.timestamp_diff("MICROSECOND", parsed, F.col("received_at"))
     band = F.when(parsed.isNull(), F.lit("unparsed")).when(micros < 0, F.lit("negative"))
     for name, seconds in DELAY_BANDS:
         band = band.when(micros < F.lit(seconds * 1_000_000), F.lit(name))
     band = band.otherwise(F.lit("over_1d"))
     return (
-        events.select(band.alias("band"), "session_id", micros.alias("_micros"))
+        timed.withColumn("_micros", micros)
+        .select(band.alias("band"), "session_id", "_micros")
         .groupBy("band")
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -37,7 +37,7 @@ from funnelkit.functions.steps import (
     step_bit,
     step_number,
 )
-from funnelkit.functions.timestamps import parse_event_time
+from funnelkit.functions.timestamps import with_event_time
 from funnelkit.schemas import DEFAULT_STEPS, LOG_COLUMNS
 
 # Sessions with more rows than this are ranked in (step, minute) chunks.
@@ -91,12 +91,7 @@ def standardize_timestamps(unique: DataFrame, on_invalid: str = "error") -> Data
     Drops no row. Texts in no known shape give nulls; texts in a known shape that name
     no real time fail the job (on_invalid='error') or give nulls (on_invalid='null').
     """
-    parsed = parse_event_time(F.col("timestamp"), F.col("event_type"), on_invalid)
-    return unique.withColumn("_time", parsed).select(
-        *[c for c in unique.columns if c != "_time"],
-        F.col("_time.parsed_ts").alias("parsed_ts"),
-        F.col("_time.timestamp_std").alias("timestamp_std"),
-    )
+    return with_event_time(unique, on_invalid)
 
 
 # ---------------------------------------------------------------- stage 3: order

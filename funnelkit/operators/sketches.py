@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.timestamps import parse_event_time
+from funnelkit.functions.timestamps import with_event_time
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -14,9 +14,9 @@ DISTINCT_RSD = 0.01
 
 def approx_distinct_users_daily(events: DataFrame, rsd: float = DISTINCT_RSD, on_invalid: str = "error") -> DataFrame:
     """Exact events and approximate distinct user_id per event day (unparsed times left out)."""
-    parsed = parse_event_time(F.col("timestamp"), F.col("event_type"), on_invalid)["parsed_ts"]
+    timed = with_event_time(events.select("user_id", "timestamp", "event_type"), on_invalid)
     return (
-        events.select(F.to_date(parsed).alias("day"), "user_id")
+        timed.select(F.to_date("parsed_ts").alias("day"), "user_id")
         .where(F.col("day").isNotNull())
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users"))

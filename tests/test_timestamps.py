@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from funnelkit.functions.timestamps import parse_event_time, time_format
+from funnelkit.functions.timestamps import time_format, with_event_time
 
 CASES = [
     # (raw text, event type, expected timestamp_std, expected class)
@@ -43,8 +43,10 @@ IMPOSSIBLE = [
 
 def _parse(spark, rows, on_invalid):
     df = spark.createDataFrame(rows, "text string, event_type string")
-    p = parse_event_time(F.col("text"), F.col("event_type"), on_invalid)
-    return df.select("text", "event_type", p["fmt"].alias("fmt"), p["parsed_ts"].alias("ts"), p["timestamp_std"].alias("std"))
+    timed = with_event_time(df, on_invalid, text="text", keep_format=True)
+    return timed.select(
+        "text", "event_type", F.col("time_format").alias("fmt"), F.col("parsed_ts").alias("ts"), F.col("timestamp_std").alias("std")
+    )
 
 
 def test_shapes_and_minutes(spark):
