@@ -53,12 +53,26 @@ def audit_timestamp_formats(unique: DataFrame) -> DataFrame:
     return _metrics(counts, FORMAT_CLASSES, "ts_format", "n_rows")
 
 
+def impossible_time_count(unique: DataFrame) -> DataFrame:
+    """One row, impossible_rows: texts in a known shape that name no real time."""
+    timed = with_event_time(unique.select("timestamp", "event_type"), on_invalid="null", keep_format=True)
+    return timed.agg(
+        F.count_if((F.col("time_format") != F.lit("unparsed")) & F.col("parsed_ts").isNull()).alias("impossible_rows")
+    )
+
+
 def audit_unparsed_timestamps(standardized: DataFrame) -> DataFrame:
-    """Per event type: rows whose time could not be read, and the smallest such text."""
+    """Per event type: rows whose time could not be read, and the smallest such text.
+
+    The unread rows are picked inside the aggregate rather than by a filter first: a
+    filter on timestamp_std would be pushed below the time-reading projections and
+    repeat the whole reading inside it.
+    """
+    unread = F.col("timestamp_std").isNull()
     return (
-        standardized.where(F.col("timestamp_std").isNull())
-        .groupBy("event_type")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("timestamp").alias("example"))
+        standardized.groupBy("event_type")
+        .agg(F.count_if(unread).alias("n_rows"), F.min(F.when(unread, F.col("timestamp"))).alias("example"))
+        .where(F.col("n_rows") > 0)
     )
 
 
@@ -98,11 +112,13 @@ def audit_invalid_funnels(ordered: DataFrame, steps: Sequence[str] = DEFAULT_STE
 def audit_post_parse_duplicates(standardized: DataFrame) -> DataFrame:
     """Events that differ only in a raw time text that reads as the same minute."""
     keys = [c for c in LOG_COLUMNS if c != "timestamp"] + ["timestamp_std"]
+    # Readable rows are told apart by an aggregate flag, not a filter on the grouping
+    # key (which would be pushed below the time-reading projections).
     return (
-        standardized.where(F.col("timestamp_std").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("raw_variants"))
-        .where(F.col("raw_variants") > 1)
+        standardized.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("raw_variants"), F.max(F.col("timestamp_std").isNotNull()).alias("_read"))
+        .where(F.col("_read") & (F.col("raw_variants") > 1))
+        .drop("_read")
     )
 
 
@@ -120,8 +136,13 @@ def audit_orphan_references(
         )
 
     def counted(col) -> DataFrame:
-        return standardized.where(col.isNotNull()).groupBy(col.alias("_value")).agg(
-            F.count(F.lit(1)).alias("rows")
+        # Null values are dropped after counting, through an aggregate flag, so no
+        # filter on a time-derived value is pushed into the time reading.
+        return (
+            standardized.groupBy(col.alias("_value"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.max(col.isNotNull()).alias("_present"))
+            .where("_present")
+            .drop("_present")
         )
 
     day = F.to_date(F.substring(F.col("timestamp_std"), 1, 10))

@@ -11,33 +11,70 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.functions.rates import ratio
+from funnelkit.operators.cleaning import HEAVY_SESSION_ROWS, MAX_HEAVY_SESSIONS, heavy_sessions, split_sessions
 from funnelkit.schemas import DEFAULT_STEPS
 
 PATH_SEPARATOR = ">"
 
 
-def _recorded_order(cols: Sequence[str] = ()) -> list:
-    return [F.col("timestamp_std").asc_nulls_last(), F.col("funnel_row_num").asc()]
+def previous_in_session(
+    df: DataFrame,
+    value: str,
+    minute: str = "timestamp_std",
+    seq: str = "funnel_row_num",
+    heavy_session_rows: int = HEAVY_SESSION_ROWS,
+    max_heavy_sessions: int = MAX_HEAVY_SESSIONS,
+) -> DataFrame:
+    """Adds _previous: `value` of the preceding row of the session, in recorded order
+    (minute ascending with nulls last, then seq), null for a session's first row.
+
+    Ordinary sessions use one lag window per session. Heavy sessions (see
+    cleaning.heavy_sessions) are cut into one-minute chunks: rows take the previous
+    value inside their chunk, and a chunk's first row takes the last value of the
+    session's previous chunk, found by a window over the chunk table (bounded by the
+    session's span in minutes). seq must be unique within a session.
+    """
+    normal, heavy = split_sessions(df, heavy_sessions(df, heavy_session_rows, max_heavy_sessions))
+    w = Window.partitionBy("session_id").orderBy(F.col(minute).asc_nulls_last(), F.col(seq).asc())
+    ordinary = normal.withColumn("_previous", F.lag(value).over(w))
+    chunk = ["session_id", minute]
+    inside = Window.partitionBy(*chunk).orderBy(F.col(seq).asc())
+    ranked = heavy.withColumn("_prev_in_chunk", F.lag(value).over(inside)).withColumn(
+        "_first_in_chunk", F.row_number().over(inside) == 1
+    )
+    across = Window.partitionBy("session_id").orderBy(F.col(minute).asc_nulls_last())
+    lasts = (
+        heavy.groupBy(*chunk)
+        .agg(F.max_by(value, seq).alias("_chunk_last"))
+        .select(
+            F.col("session_id").alias("_c_session"),
+            F.col(minute).alias("_c_minute"),
+            F.lag("_chunk_last").over(across).alias("_prev_chunk_last"),
+        )
+    )
+    cond = F.col("session_id").eqNullSafe(F.col("_c_session")) & F.col(minute).eqNullSafe(F.col("_c_minute"))
+    chunked = ranked.join(lasts, cond).withColumn(
+        "_previous", F.when(F.col("_first_in_chunk"), F.col("_prev_chunk_last")).otherwise(F.col("_prev_in_chunk"))
+    )
+    return ordinary.unionByName(chunked.select(*df.columns, "_previous"))
+
+
+def recorded_last(df: DataFrame, value: str, minute: str = "timestamp_std", seq: str = "funnel_row_num") -> DataFrame:
+    """(session_id, _last): `value` of each session's last row in recorded order (a partial aggregate)."""
+    key = F.struct(F.col(minute).isNotNull().alias("_timed"), F.col(minute), F.col(seq))
+    return df.groupBy("session_id").agg(F.max_by(value, key).alias("_last"))
 
 
 def funnel_path_counts(cleaned: DataFrame, facts: DataFrame) -> DataFrame:
     """Distinct recorded-time paths (repeats of one event type collapsed), how many
     sessions follow each and how many of those completed.
 
-    Only the rows where the event type changes are kept (found with lag over the
-    session's rows in recorded order), so the list gathered per session is the path
-    itself, not the session's rows.
+    Only the rows where the event type changes are kept, so the list gathered per
+    session is the path itself, not the session's rows.
     """
-    w = Window.partitionBy("session_id").orderBy(*_recorded_order())
-    changes = (
-        cleaned.select(
-            "session_id",
-            "event_type",
-            "timestamp_std",
-            "funnel_row_num",
-            F.lag("event_type").over(w).alias("_previous"),
-        )
-        .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("event_type")))
+    rows = cleaned.select("session_id", "event_type", "timestamp_std", "funnel_row_num")
+    changes = previous_in_session(rows, "event_type").where(
+        F.col("_previous").isNull() | (F.col("_previous") != F.col("event_type"))
     )
     paths = changes.groupBy("session_id").agg(
         F.array_sort(
@@ -67,29 +104,21 @@ START, CONVERTED, EXIT = "start", "converted", "exit"
 
 def markov_moves(cleaned: DataFrame, facts: DataFrame) -> DataFrame:
     """(from_state, to_state, moves) over all sessions' recorded paths of known steps."""
-    known = cleaned.where(F.col("funnel_step_num").isNotNull())
-    w = Window.partitionBy("session_id").orderBy(*_recorded_order())
-    moves = known.select(
-        "session_id",
-        F.coalesce(F.lag("event_type").over(w), F.lit(START)).alias("from_state"),
-        F.col("event_type").alias("to_state"),
-        F.lead("event_type").over(w).isNull().alias("_last"),
-        F.col("event_type").alias("_state"),
+    known = cleaned.where(F.col("funnel_step_num").isNotNull()).select(
+        "session_id", "event_type", "timestamp_std", "funnel_row_num"
+    )
+    moves = previous_in_session(known, "event_type").select(
+        F.coalesce(F.col("_previous"), F.lit(START)).alias("from_state"), F.col("event_type").alias("to_state")
     )
     ends = (
-        moves.where("_last")
+        recorded_last(known, "event_type")
         .join(facts.select("session_id", "completed"), "session_id")
         .select(
-            F.col("_state").alias("from_state"),
+            F.col("_last").alias("from_state"),
             F.when(F.col("completed"), F.lit(CONVERTED)).otherwise(F.lit(EXIT)).alias("to_state"),
         )
     )
-    return (
-        moves.select("from_state", "to_state")
-        .unionByName(ends)
-        .groupBy("from_state", "to_state")
-        .agg(F.count(F.lit(1)).alias("moves"))
-    )
+    return moves.unionByName(ends).groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("moves"))
 
 
 def absorption_probability(states: list[str], moves: dict[tuple[str, str], int], removed: str | None = None) -> dict[str, float]:

@@ -15,11 +15,18 @@ DISTINCT_RSD = 0.01
 def approx_distinct_users_daily(events: DataFrame, rsd: float = DISTINCT_RSD, on_invalid: str = "error") -> DataFrame:
     """Exact events and approximate distinct user_id per event day (unparsed times left out)."""
     timed = with_event_time(events.select("user_id", "timestamp", "event_type"), on_invalid)
+    # Unread rows form a null day, dropped after aggregation through an aggregate flag:
+    # a filter on the day would be pushed below the time-reading projections.
     return (
         timed.select(F.to_date("parsed_ts").alias("day"), "user_id")
-        .where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("users"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.approx_count_distinct("user_id", rsd).alias("users"),
+            F.max(F.col("day").isNotNull()).alias("_read"),
+        )
+        .where("_read")
+        .drop("_read")
     )
 
 

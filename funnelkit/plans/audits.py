@@ -59,12 +59,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrival_report(Inputs(spark, data_dir).events)
 
 
-def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of every declared rule of the four tables, zeros included."""
+def check_constraints(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
+    """Violations of every declared rule of the four tables, zeros included.
+
+    With fail_on_violation, the job raises ConstraintViolation when any count is above 0.
+    """
     i = Inputs(spark, data_dir)
-    return audits.check_constraints(
+    report = audits.check_constraints(
         {"order_events": i.events, "menu_items": i.items, "daily_weather": i.weather, "platform_fees": i.fees}
     )
+    return audits.enforce_constraints(report) if fail_on_violation else report
 
 
 CLEANING_METRICS = (

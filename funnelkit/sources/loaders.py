@@ -23,6 +23,7 @@ class LoadResult:
     accepted: DataFrame
     rejected: DataFrame
     report: DataFrame
+    missing_dates: DataFrame | None = None
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -152,7 +153,8 @@ def load_dimension(spark: SparkSession, name: str, source: str, target: str, rej
         .groupBy("outcome")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return LoadResult(acc, rej, report)
+    gaps = missing_dates(acc) if name == "daily_weather" else None
+    return LoadResult(acc, rej, report, gaps)
 
 
 def missing_dates(weather: DataFrame) -> DataFrame:

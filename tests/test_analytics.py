@@ -290,3 +290,14 @@ def test_sample_is_whole_sessions_and_repeatable(carts):
 
 def test_fact_columns():
     assert SESSION_FACT_COLUMNS[0] == "session_id" and len(SESSION_FACT_COLUMNS) == 8
+
+
+def test_previous_row_heavy_route_matches_window(spark, sf_small):
+    from funnelkit.operators import cleaning
+
+    cleaned = cleaning.clean_events(spark.read.parquet(f"{sf_small}/order_events.parquet"))
+    rows = cleaned.select("session_id", "event_type", "timestamp_std", "funnel_row_num")
+    a = paths.previous_in_session(rows, "event_type")
+    b = paths.previous_in_session(rows, "event_type", heavy_session_rows=1)
+    assert a.count() == rows.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
