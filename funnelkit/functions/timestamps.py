@@ -19,6 +19,7 @@ shift a wall-clock time.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,28 +130,49 @@ def with_event_time(
     """
     if on_invalid not in ("error", "null"):
         raise ValueError("on_invalid must be 'error' or 'null'")
-    staged = df.withColumn("_fmt", time_format(F.col(text), F.col(event_type)))
-    staged = staged.withColumn("_tf", time_fields(F.col(text), F.col("_fmt")))
-    staged = staged.withColumn("_known", F.col("_fmt") != F.lit("unparsed"))
-    staged = staged.withColumn("_real", F.col("_known") & fields_are_real(F.col("_tf")))
-    f = F.col("_tf")
-    ts = F.make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"])
-    parsed = F.when(F.col("_real"), ts)
-    if on_invalid == "error":
-        impossible = F.col("_known") & ~F.col("_real")
-        parsed = F.when(impossible, F.raise_error(F.concat(F.lit("impossible event time: "), F.col(text)))).otherwise(
-            parsed
-        )
-    std = F.when(
-        F.col("_real"),
-        F.format_string("%04d-%02d-%02d %02d:%02d", f["year"], f["month"], f["day"], f["hour"], f["minute"]),
-    )
-    out = staged.withColumns({"parsed_ts": parsed, "timestamp_std": std})
+    stages = _reading_stages(text, event_type, on_invalid)
+    staged = df
+    for columns in stages:
+        staged = staged.withColumns(columns)
+    out = staged
     if keep_format:
         out = out.withColumnRenamed("_fmt", "time_format")
     return out.drop("_fmt", "_tf", "_known", "_real")
 
 
+_STAGE_CACHE: dict[tuple, list[dict[str, Column]]] = {}
+
+
+def _reading_stages(text: str, event_type: str, on_invalid: str) -> list[dict[str, Column]]:
+    """The column expressions of each reading stage, built once per Spark context.
+
+    Building them takes hundreds of calls into the JVM; the finished expressions are
+    unresolved and can be reused by any DataFrame with the same column names.
+    """
+    active = SparkContext._active_spark_context
+    key = (id(active._jsc) if active is not None else None, text, event_type, on_invalid)
+    if key not in _STAGE_CACHE:
+        f = F.col("_tf")
+        ts = F.make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"])
+        parsed = F.when(F.col("_real"), ts)
+        if on_invalid == "error":
+            impossible = F.col("_known") & ~F.col("_real")
+            message = F.concat(F.lit("impossible event time: "), F.col(text))
+            parsed = F.when(impossible, F.raise_error(message)).otherwise(parsed)
+        std = F.when(
+            F.col("_real"),
+            F.format_string("%04d-%02d-%02d %02d:%02d", f["year"], f["month"], f["day"], f["hour"], f["minute"]),
+        )
+        _STAGE_CACHE[key] = [
+            {"_fmt": time_format(F.col(text), F.col(event_type))},
+            {"_tf": time_fields(F.col(text), F.col("_fmt"))},
+            {"_known": F.col("_fmt") != F.lit("unparsed")},
+            {"_real": F.col("_known") & fields_are_real(F.col("_tf"))},
+            {"parsed_ts": parsed, "timestamp_std": std},
+        ]
+    return _STAGE_CACHE[key]
+
+
 def text_to_ntz(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm' text (as written by timestamp_std) to a zone-less timestamp."""
     return F.make_timestamp_ntz(

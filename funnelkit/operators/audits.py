@@ -161,12 +161,10 @@ ATTRIBUTE_COLUMNS = ("user_id", "platform", "device", "area")
 
 def audit_session_attribute_conflicts(unique: DataFrame, attributes: Sequence[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """Sessions whose rows disagree on an attribute, with the distinct values seen."""
-    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes])
-    values = (
-        unique.where(F.col("session_id").isNotNull())
-        .select("session_id", F.inline(pairs))
-        .distinct()
+    pairs = F.array(
+        *[F.struct(F.col("session_id"), F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes]
     )
+    values = unique.where(F.col("session_id").isNotNull()).select(F.inline(pairs)).distinct()
     return (
         values.groupBy("session_id", "attribute")
         .agg(F.count(F.lit(1)).alias("distinct_values"), F.collect_list("value").alias("_values"))

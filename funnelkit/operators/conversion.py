@@ -44,9 +44,13 @@ def transition_rows(
         F.count_if(F.col("max_step") >= F.lit(k)).alias(f"_reached_{k}") for k in range(first_step, n_steps + 1)
     ]
     counts = sessions.groupBy(*keys).agg(*reached)
+    key_names = counts.columns[: len(keys)]
+    # The group keys travel inside each generated struct, so the generator is the only
+    # output of its projection (a pass-through column beside it trips set operations).
     pairs = F.array(
         *[
             F.struct(
+                *[F.col(k) for k in key_names],
                 F.lit(k).alias("from_step"),
                 F.lit(k + 1).alias("to_step"),
                 F.col(f"_reached_{k}").alias("sessions_from"),
@@ -55,10 +59,7 @@ def transition_rows(
             for k in range(first_step, n_steps)
         ]
     )
-    key_names = counts.columns[: len(keys)]
-    return counts.select(*key_names, F.inline(pairs)).withColumn(
-        "conversion_rate", ratio("sessions_to", "sessions_from")
-    )
+    return counts.select(F.inline(pairs)).withColumn("conversion_rate", ratio("sessions_to", "sessions_from"))
 
 
 def completion_rows(sessions: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
@@ -207,9 +208,17 @@ def step_reach_by_month(sessions: DataFrame, n_steps: int = len(DEFAULT_STEPS))
     reached = [F.count_if(F.col("max_step") >= F.lit(k)).alias(f"_r{k}") for k in range(1, n_steps + 1)]
     counts = sessions.groupBy(month).agg(*reached)
     rows = F.array(
-        *[F.struct(F.lit(k).alias("step"), F.col(f"_r{k}").alias("sessions_reached")) for k in range(1, n_steps + 1)]
+        *[
+            F.struct(
+                F.col("month"),
+                F.lit(k).alias("step"),
+                F.col(f"_r{k}").alias("sessions_reached"),
+                F.col("_r1").alias("_starters"),
+            )
+            for k in range(1, n_steps + 1)
+        ]
     )
-    return counts.select("month", F.inline(rows), F.col("_r1").alias("_starters")).select(
+    return counts.select(F.inline(rows)).select(
         "month", "step", "sessions_reached", ratio("sessions_reached", "_starters").alias("reach_rate")
     )
 

@@ -26,9 +26,25 @@ class LoadResult:
     missing_dates: DataFrame | None = None
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet files with a declared schema instead of trusting the files' own."""
-    return spark.read.schema(schema).parquet(path)
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table with a declared schema, never inferring one.
+
+    fmt is 'parquet' or 'csv'. CSV files need a header naming the declared columns
+    (checked, in any line ending); a value that does not fit its declared type fails
+    the read instead of silently turning into null.
+    """
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if fmt == "csv":
+        return (
+            spark.read.schema(schema)
+            .option("header", "true")
+            .option("enforceSchema", "false")
+            .option("mode", "FAILFAST")
+            .option("dateFormat", "yyyy-MM-dd")
+            .csv(path)
+        )
+    raise ValueError(f"unsupported format {fmt!r}")
 
 
 def _too_long(col: str, limit: int) -> Column:
@@ -83,13 +99,15 @@ def validate_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, quarantined
 
 
-def load_order_events(spark: SparkSession, source: str, target: str, quarantine: str) -> LoadResult:
+def load_order_events(
+    spark: SparkSession, source: str, target: str, quarantine: str, fmt: str = "parquet"
+) -> LoadResult:
     """Validate the raw log at source into a typed table and a quarantine.
 
     Both targets are snapshots: an existing one is never overwritten. Every input row
     lands in exactly one of them.
     """
-    raw = read_declared(spark, source, TABLE_SCHEMAS["order_events"])
+    raw = read_declared(spark, source, TABLE_SCHEMAS["order_events"], fmt)
     passing, quarantined = validate_events(raw)
     write_snapshot(passing, target)
     write_snapshot(quarantined, quarantine)
@@ -139,9 +157,11 @@ def validate_dimension(raw: DataFrame, rules: TableRules) -> tuple[DataFrame, Da
     return accepted, rejected
 
 
-def load_dimension(spark: SparkSession, name: str, source: str, target: str, rejects: str) -> LoadResult:
+def load_dimension(
+    spark: SparkSession, name: str, source: str, target: str, rejects: str, fmt: str = "parquet"
+) -> LoadResult:
     """Validate a dimension table into a typed table and a rejects table (both snapshots)."""
-    raw = read_declared(spark, source, TABLE_SCHEMAS[name])
+    raw = read_declared(spark, source, TABLE_SCHEMAS[name], fmt)
     accepted, rejected = validate_dimension(raw, TABLE_RULES[name])
     write_snapshot(accepted, target)
     write_snapshot(rejected, rejects)

@@ -30,3 +30,15 @@ def event_log(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def rows_of(df: DataFrame, *cols: str) -> list[tuple]:
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when a and b hold the same rows with the same multiplicities.
+
+    Compared on the driver: DataFrame.exceptAll fails inside Spark on some plans
+    whose output has a column named `condition`.
+    """
+    from collections import Counter
+
+    cols = a.columns
+    return Counter(map(tuple, a.collect())) == Counter(map(tuple, b.select(*cols).collect()))

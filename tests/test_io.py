@@ -95,3 +95,23 @@ def test_check_constraints_counts_planted_violations(spark):
     assert report[("not_null", "price")] == 0 and len(report) == 11
     with pytest.raises(audits.ConstraintViolation):
         audits.enforce_constraints(audits.check_constraints({"menu_items": menu}))
+
+
+def test_csv_dimension_load_with_crlf_and_booleans(spark, scratch):
+    # A made-up menu file in the shape restaurants export: CRLF line ends, TRUE/FALSE.
+    text = (
+        "item_id,category,name,price,is_popular,menu_type\r\n"
+        "101,Brunch Mains,Eggs & Toast (2),12.5,TRUE,Brunch\r\n"
+        "102,Brunch Mains,Chef's Hash,14,FALSE,Brunch\r\n"
+        "102,Brunch Mains,Chef's Hash,14,FALSE,Brunch\r\n"
+    )
+    path = f"{scratch}/menu.csv"
+    with open(path, "w", newline="") as f:
+        f.write(text)
+    result = loaders.load_dimension(spark, "menu_items", path, f"{scratch}/menu", f"{scratch}/rejects", fmt="csv")
+    rows = sorted(result.accepted.collect())
+    assert [(r.item_id, r.name, r.price, r.is_popular) for r in rows] == [
+        (101, "Eggs & Toast (2)", Decimal("12.50"), True),
+        (102, "Chef's Hash", Decimal("14.00"), False),
+    ]
+    assert result.rejected.count() == 0
