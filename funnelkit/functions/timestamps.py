@@ -79,10 +79,14 @@ def time_fields(text: Column, fmt: Column) -> Column:
     def sub(start: int, length: int) -> Column:
         return _int(F.substring(text, start, length))
 
+    is_24h = fmt.isin("canonical", "iso")
+    # Only 12-hour texts reach the regular expression; Spark may evaluate these
+    # extractions for every row, so other rows pass a null and cost nothing.
+    twelve_text = F.when(fmt.isin("upper", "lower"), text)
+
     def twelve(idx: int) -> Column:
-        return F.regexp_extract(text, TWELVE_HOUR_FIELDS_RE, idx)
+        return F.regexp_extract(twelve_text, TWELVE_HOUR_FIELDS_RE, idx)
 
-    is_24h = fmt.isin("canonical", "iso")
     clock_hour = _int(twelve(1))
     pm = F.upper(twelve(3)) == F.lit("P")
     hour12 = F.when(clock_hour.between(1, 12), (clock_hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))

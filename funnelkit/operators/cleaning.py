@@ -124,6 +124,24 @@ def split_sessions(df: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFram
     return df.join(listed, cond, "left_anti"), df.join(listed, cond, "left_semi")
 
 
+def split_by_size(
+    df: DataFrame,
+    heavy_session_rows: int = HEAVY_SESSION_ROWS,
+    max_heavy_sessions: int = MAX_HEAVY_SESSIONS,
+) -> tuple[DataFrame, DataFrame | None]:
+    """(ordinary rows, heavy rows or None when no session is heavy).
+
+    The heavy list is fetched first (at most max_heavy_sessions ids, from a
+    session_id-only aggregate), so a log without heavy sessions gets a plan with no
+    heavy route at all, and a log with some broadcasts a list of known size.
+    """
+    ids = [r["_heavy_session"] for r in heavy_sessions(df, heavy_session_rows, max_heavy_sessions).collect()]
+    if not ids:
+        return df, None
+    listed = df.sparkSession.createDataFrame([(i,) for i in ids], "_heavy_session string")
+    return split_sessions(df, listed)
+
+
 def with_funnel_step(df: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -> DataFrame:
     return df.withColumn("funnel_step", funnel_step(F.col("event_type"), steps))
 
@@ -198,8 +216,11 @@ def order_funnel_events(
     timestamp_funnel_aligned is the running maximum of timestamp_std in that order.
     """
     df = with_funnel_step(standardized, steps)
-    normal, heavy = split_sessions(df, heavy_sessions(df, heavy_session_rows, max_heavy_sessions))
-    out = rank_by_window(normal).unionByName(rank_by_chunks(heavy)).select(*ORDERED_COLUMNS)
+    normal, heavy = split_by_size(df, heavy_session_rows, max_heavy_sessions)
+    out = rank_by_window(normal)
+    if heavy is not None:
+        out = out.unionByName(rank_by_chunks(heavy))
+    out = out.select(*ORDERED_COLUMNS)
     return out.orderBy("session_id", "funnel_row_num") if sort else out
 
 
@@ -291,8 +312,11 @@ def clean_events(
     dedupe_events(events)))), planned so that ordinary sessions need one shuffle.
     """
     raw = events.select(*LOG_COLUMNS)
-    normal, heavy = split_sessions(raw, heavy_sessions(raw, heavy_session_rows, max_heavy_sessions))
-    return _clean_ordinary(normal, steps, on_invalid).unionByName(_clean_heavy(heavy, steps, on_invalid))
+    normal, heavy = split_by_size(raw, heavy_session_rows, max_heavy_sessions)
+    cleaned = _clean_ordinary(normal, steps, on_invalid)
+    if heavy is not None:
+        cleaned = cleaned.unionByName(_clean_heavy(heavy, steps, on_invalid))
+    return cleaned
 
 
 __all__ = [
@@ -306,6 +330,7 @@ __all__ = [
     "rank_by_chunks",
     "rank_by_window",
     "session_quality",
+    "split_by_size",
     "split_sessions",
     "standardize_timestamps",
     "step_number",

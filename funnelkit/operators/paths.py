@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.functions.rates import ratio
-from funnelkit.operators.cleaning import HEAVY_SESSION_ROWS, MAX_HEAVY_SESSIONS, heavy_sessions, split_sessions
+from funnelkit.operators.cleaning import HEAVY_SESSION_ROWS, MAX_HEAVY_SESSIONS, split_by_size
 from funnelkit.schemas import DEFAULT_STEPS
 
 PATH_SEPARATOR = ">"
@@ -34,9 +34,11 @@ def previous_in_session(
     session's previous chunk, found by a window over the chunk table (bounded by the
     session's span in minutes). seq must be unique within a session.
     """
-    normal, heavy = split_sessions(df, heavy_sessions(df, heavy_session_rows, max_heavy_sessions))
+    normal, heavy = split_by_size(df, heavy_session_rows, max_heavy_sessions)
     w = Window.partitionBy("session_id").orderBy(F.col(minute).asc_nulls_last(), F.col(seq).asc())
     ordinary = normal.withColumn("_previous", F.lag(value).over(w))
+    if heavy is None:
+        return ordinary
     chunk = ["session_id", minute]
     inside = Window.partitionBy(*chunk).orderBy(F.col(seq).asc())
     ranked = heavy.withColumn("_prev_in_chunk", F.lag(value).over(inside)).withColumn(
