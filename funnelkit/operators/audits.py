@@ -20,7 +20,7 @@ from funnelkit.operators.dimensions import broadcast_if_small, weather_by_date
 from funnelkit.schemas import DEFAULT_STEPS, LOG_COLUMNS, TABLE_RULES, UNKNOWN_STEP, TableRules
 
 
-def _metrics(df: DataFrame, names: Sequence[str], name_col: str, value_col: str) -> DataFrame:
+def metric_rows(df: DataFrame, names: Sequence[str], name_col: str, value_col: str) -> DataFrame:
     """Unpivot a one-row table of named figures into (name, value) rows."""
     pairs = F.array(*[F.struct(F.lit(n).alias(name_col), F.col(n).cast("long").alias(value_col)) for n in names])
     return df.select(F.inline(pairs))
@@ -50,7 +50,7 @@ def audit_timestamp_formats(unique: DataFrame) -> DataFrame:
     counts = unique.select(fmt.alias("_fmt")).agg(
         *[F.count_if(F.col("_fmt") == F.lit(c)).alias(c) for c in FORMAT_CLASSES]
     )
-    return _metrics(counts, FORMAT_CLASSES, "ts_format", "n_rows")
+    return metric_rows(counts, FORMAT_CLASSES, "ts_format", "n_rows")
 
 
 def impossible_time_count(unique: DataFrame) -> DataFrame:

@@ -35,7 +35,6 @@ from funnelkit.functions.steps import (
     known_step,
     mask_is_complete_prefix,
     step_bit,
-    step_number,
 )
 from funnelkit.functions.timestamps import with_event_time
 from funnelkit.schemas import DEFAULT_STEPS, LOG_COLUMNS
@@ -333,5 +332,4 @@ __all__ = [
     "split_by_size",
     "split_sessions",
     "standardize_timestamps",
-    "step_number",
 ]

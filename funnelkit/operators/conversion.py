@@ -92,23 +92,6 @@ def dropoff_by_platform(sessions: DataFrame, n_steps: int = len(DEFAULT_STEPS))
     )
 
 
-def conversion_by_cart_attribute(
-    sessions: DataFrame,
-    cart: DataFrame,
-    attribute: str,
-    n_steps: int = len(DEFAULT_STEPS),
-    add_step: int = 2,
-) -> DataFrame:
-    """Transition rows from the add-to-cart step onwards per menu attribute put in the cart.
-
-    cart holds (session_id, attribute) rows; a session counts once per value it touched,
-    so values do not add up to the total.
-    """
-    touched = cart.select("session_id", attribute).where(F.col(attribute).isNotNull()).distinct()
-    joined = touched.join(sessions.select("session_id", "max_step"), "session_id")
-    return transition_rows(joined, [attribute], n_steps, first_step=add_step)
-
-
 def hour_of_start() -> Column:
     return F.hour("session_start")
 

@@ -48,18 +48,6 @@ def session_facts(cleaned: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -> D
     )
 
 
-def session_order_values(cleaned: DataFrame, order_step: int = len(DEFAULT_STEPS)) -> DataFrame:
-    """(session_id, order_value): the largest order value on the session's order rows.
-
-    Copies of one order (one event written twice) therefore count once.
-    """
-    return (
-        cleaned.where(F.col("funnel_step_num") == F.lit(order_step))
-        .groupBy("session_id")
-        .agg(F.max("order_value").alias("order_value"))
-    )
-
-
 def facts_with_order_value(cleaned: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -> DataFrame:
     """session_facts plus order_value, in one aggregate over the cleaned rows."""
     first = F.min_by(F.struct("user_id", "platform", "device", "area"), F.col("funnel_row_num"))
@@ -120,8 +108,3 @@ def enrich_items(cleaned: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def added_menu_items(cleaned: DataFrame, items: DataFrame, add_step: int = 2) -> DataFrame:
-    """Cart rows: (session_id, item_id, <menu columns>) for each add-to-cart row whose item is on the menu."""
-    menu = broadcast_if_small(items)
-    adds = cleaned.where(F.col("funnel_step_num") == F.lit(add_step)).select("session_id", "item_id")
-    return adds.join(menu, "item_id", "inner")

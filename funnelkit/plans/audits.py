@@ -129,7 +129,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = None
     for df, names in parts:
-        piece = audits._metrics(df, names, "metric", "value")
+        piece = audits.metric_rows(df, names, "metric", "value")
         out = piece if out is None else out.unionByName(piece)
     # duplicate_rows = raw_rows - unique_rows, as a sum of two signed one-row figures.
     dup = (

@@ -164,3 +164,21 @@ def test_one_exchange_for_ordinary_sessions(golden):
     ordinary = cleaning._clean_ordinary(golden.select(*cleaning.LOG_COLUMNS), cleaning.DEFAULT_STEPS, "error")
     text = ordinary._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_mixed_heavy_and_ordinary_sessions(spark, sf_small):
+    # A made-up crawler session: menu views over many minutes, with copies and an
+    # unknown event, large enough to be routed as heavy next to ordinary sessions.
+    crawl = [("ses_crawler", "menu_view", None, f"2026-02-{1 + i // 1440:02d} {(i // 60) % 24:02d}:{i % 60:02d}")
+             for i in range(0, 4000, 2)]
+    crawl += crawl[:50] + [("ses_crawler", "promo_click", None, "2026-02-01 00:00"), ("ses_crawler", "item_added", 7, None)]
+    crawler = event_log(spark, crawl)
+    log = spark.read.parquet(f"{sf_small}/order_events.parquet").unionByName(crawler)
+    normal, heavy = cleaning.split_by_size(log.select(*cleaning.LOG_COLUMNS), heavy_session_rows=1000)
+    assert heavy is not None and [r.session_id for r in heavy.select("session_id").distinct().collect()] == ["ses_crawler"]
+    mixed = cleaning.clean_events(log, heavy_session_rows=1000)
+    plain = cleaning.clean_events(log)
+    assert mixed.count() == plain.count()
+    assert mixed.exceptAll(plain).count() == 0 and plain.exceptAll(mixed).count() == 0
+    crawler_rows = mixed.where(F.col("session_id") == "ses_crawler")
+    assert crawler_rows.count() == 2002 and crawler_rows.agg(F.max("funnel_row_num")).first()[0] == 2002
