@@ -32,9 +32,19 @@ DASHBOARD_TABLES = (
 )
 
 
-def dashboard_tables(cleaned: DataFrame, items_df: DataFrame, weather: DataFrame, fees: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard table, derived from one cleaned table."""
-    valued = sessions.facts_with_order_value(cleaned)
+def dashboard_tables(
+    cleaned: DataFrame,
+    items_df: DataFrame,
+    weather: DataFrame,
+    fees: DataFrame,
+    valued: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Every dashboard table, derived from one cleaned table.
+
+    valued is the cleaned table's session facts with order values; pass a stored copy
+    so that the session-level tables do not each aggregate the cleaned events again.
+    """
+    valued = sessions.facts_with_order_value(cleaned) if valued is None else valued
     facts = valued.select(*sessions.SESSION_FACT_COLUMNS)
     weathered = sessions.enrich_weather(facts, weather)
     hourly = conversion.conversion_hourly(facts)
@@ -67,8 +77,11 @@ def publish(spark: SparkSession, data_dir: str, out_dir: str, run_id: str | None
     i = Inputs(spark, data_dir)
     write_snapshot(cleaning.clean_events(i.events), f"{run}/events_cleaned", reuse_existing=True)
     cleaned = read_snapshot(spark, f"{run}/events_cleaned")
+    # Session facts with order values are aggregated once and stored beside the tables.
+    write_snapshot(sessions.facts_with_order_value(cleaned), f"{run}/_session_values", reuse_existing=True)
+    valued = read_snapshot(spark, f"{run}/_session_values")
     written = []
-    for name, df in dashboard_tables(cleaned, i.items, i.weather, i.fees).items():
+    for name, df in dashboard_tables(cleaned, i.items, i.weather, i.fees, valued).items():
         write_snapshot(df, f"{run}/{name}", reuse_existing=True)
         written.append(
             read_snapshot(spark, f"{run}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
