@@ -114,3 +114,16 @@ def test_csv_dimension_load_with_crlf_and_booleans(spark, scratch):
         (102, "Chef's Hash", Decimal("14.00"), False),
     ]
     assert result.rejected.count() == 0
+
+
+def test_numeric_range_boundary_is_exact(spark):
+    events = event_log(
+        spark,
+        [
+            ("s", "order_complete", None, "2026-01-05 10:00", None, None, None, None, "999999.99"),
+            ("s", "order_complete", None, "2026-01-05 10:01", None, None, None, None, "-999999.99"),
+            ("s", "order_complete", None, "2026-01-05 10:02", None, None, None, None, "1000000.00"),
+        ],
+    )
+    report = {(r.rule, r.column_name): r.violations for r in audits.check_constraints({"order_events": events}).collect()}
+    assert report[("numeric_range", "order_value")] == 1
