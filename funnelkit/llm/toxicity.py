@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.words import LETTERS, Words, find_words, in_pieces
 
-SAMPLE_ROWS = 6000  # at most so many labelled documents are learned from, half of them toxic if there are as many
+SAMPLE_ROWS = 4000  # at most so many labelled documents are learned from, half of them toxic if there are as many
 BEGINNINGS = (4, 5, 6, 8, 10)  # bytes
 SENTENCE_WORDS = 200  # longer sentences are cut
 TABLE = 1 << 20  # features are numbered by their hash
@@ -80,9 +80,12 @@ class ToxicTagger:
     moves: np.ndarray
     score_weights: np.ndarray
 
-    def marginals(self, words: Words, table: np.ndarray) -> np.ndarray:
-        odds = np.exp(np.clip(table[word_features(words)].sum(0) + self.bias, -30, 30))
-        ahead, back = forward_backward(odds, *sentences(words), self.moves)
+    def marginals(self, features: np.ndarray, start: np.ndarray, length: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Probability of `toxic` at each word, given its features and the sentences."""
+        odds = np.full(features.shape[1], self.bias)
+        for kind in features:
+            odds += table[kind]
+        ahead, back = forward_backward(np.exp(np.clip(odds, -30, 30)), start, length, self.moves)
         product = ahead * back
         return product / (1 + product)
 
@@ -128,7 +131,7 @@ def fit_tagger(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> To
             pairs = np.unique((rows[chosen].astype(np.int64) * TABLE + features[:, chosen]).ravel())
             np.add.at(counts[label], pairs % TABLE, 1)
         start, length = sentences(words)
-        parts.append((features, toxic[at : at + len(part)][rows], start, length, words))
+        parts.append((features, toxic[at : at + len(part)][rows], start, length, words.first))
     # How surely a feature keeps to toxic documents: log ratio of its shares, less one and a half standard errors.
     n = np.array([max((~toxic).sum(), 1), max(toxic.sum(), 1)]) + 1.0
     surely = np.log(counts[1] / n[1]) - np.log(counts[0] / n[0]) - 1.5 * np.sqrt(1 / counts[0] + 1 / counts[1])
@@ -153,7 +156,7 @@ def fit_tagger(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> To
         weights, bias, moves = _fit_field(x, y, start, length, len(used))
     tagger = ToxicTagger(used, weights[:-1], bias, np.exp(moves), np.zeros(4))
     table = tagger.table()
-    seen = [summaries(tagger.marginals(words, table), words.first) for *_, words in parts]
+    seen = [summaries(tagger.marginals(features, start, length, table), first) for features, _, start, length, first in parts]
     tagger.score_weights = _fit_scores(np.concatenate(seen), toxic, importance) if seen else np.array([-4.0, 0, 0, 0])
     return tagger
 
@@ -225,7 +228,7 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger) -> DataFrame:
             scores, starts, ends, sure, per_row = [], [], [], [], []
             for _, part in in_pieces(batch.column("text")):
                 words = find_words(pa.compute.utf8_lower(part), LETTERS)
-                marginals = tagger.marginals(words, table)
+                marginals = tagger.marginals(word_features(words), *sentences(words), table)
                 scores.append(1 / (1 + np.exp(-np.clip(summaries(marginals, words.first) @ tagger.score_weights, -30, 30))))
                 hit = np.flatnonzero(marginals >= 0.5)
                 characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
