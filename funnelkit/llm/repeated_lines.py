@@ -19,7 +19,8 @@ from funnelkit.llm.words import Words, find_words, in_pieces, shingle_hashes
 
 LINE_WORDS = 16
 MIN_WORDS = 50
-CHUNK = 256  # words of an earlier text that are fetched together
+CHUNK = 256
+SLOTS = 1 << 19
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -67,8 +68,12 @@ def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _earlier_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(source, chunk, codes): word hashes of the wanted chunks, fetched once each."""
-    per_source = wanted.select("source", "chunk").distinct().groupBy("source").agg(F.collect_list("chunk").alias("chunks"))
+    """(source, begin, end, codes): word hashes of the wanted stretches of earlier texts, fetched once each."""
+    stretches = wanted.select("source", "begin", "end").distinct()
+    per_source = stretches.groupBy("source").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
+    # Leaves most other texts where they are. At most SLOTS rows, so it can always be broadcast.
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS)).cast("int").alias("slot")
+    likely = docs.select("_id", "text", slot("_id")).join(F.broadcast(wanted.select(slot("source")).distinct()), "slot", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,36 +81,36 @@ def _earlier_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 words = find_words(part)
                 codes = _word_codes(words)
                 rows = [
-                    (batch.column(0)[at + r].as_py(), c, codes[a + c * CHUNK : min(a + (c + 1) * CHUNK, b)].tobytes())
-                    for r, (a, b) in enumerate(zip(words.first, words.first[1:]))
-                    for c in batch.column(2)[at + r].as_py()
+                    (batch.column(0)[at + r].as_py(), s["begin"], s["end"], codes[min(a + s["begin"], b) : min(a + s["end"], b)].tobytes())
+                    for r, (a, b) in enumerate(zip(words.first.tolist(), words.first[1:].tolist()))
+                    for s in batch.column(2)[at + r].as_py()
                 ]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary()))], ["source", "chunk", "codes"])
+                    types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["source", "begin", "end", "codes"])
 
-    texts = docs.select("_id", "text").join(per_source, F.col("_id") == F.col("source")).select("_id", "text", "chunks")
-    return texts.mapInArrow(run, "source long, chunk int, codes binary").dropDuplicates(["source", "chunk"])
+    texts = likely.join(per_source, F.col("_id") == F.col("source")).select("_id", "text", "stretches")
+    return texts.mapInArrow(run, "source long, begin int, end int, codes binary").dropDuplicates(["source", "begin", "end"])
 
 
 def repeated_words(codes: np.ndarray, matches: list[dict], min_words: int) -> np.ndarray:
     """Mask of the words that repeat earlier text for at least min_words words in a row.
 
-    Each match is a chunk of an earlier text and the shift that lays it over this one.
+    Each match is a stretch of an earlier text, with the shifts that lay it over this one.
     """
     repeated = np.zeros(len(codes), bool)
-    same: dict[tuple, np.ndarray] = {}
     for m in matches:
         earlier = np.frombuffer(m["codes"], np.uint32)
-        begin = m["chunk"] * CHUNK + m["shift"]
-        a, b = max(begin, 0), min(begin + len(earlier), len(codes))
-        if a < b:
-            equal = same.setdefault((m["source"], m["shift"]), np.zeros(len(codes) + 2, bool))
-            equal[a + 1 : b + 1] = codes[a:b] == earlier[a - begin : b - begin]
-    for equal in same.values():
-        edges = np.flatnonzero(equal[1:] != equal[:-1])
-        for a, b in zip(edges[::2], edges[1::2]):
-            if b - a >= min_words:
-                repeated[a:b] = True
+        for shift in m["shifts"]:
+            begin = m["begin"] + shift
+            a, b = max(begin, 0), min(begin + len(earlier), len(codes))
+            if b - a < min_words:
+                continue
+            equal = np.concatenate([[False], codes[a:b] == earlier[a - begin : b - begin], [False]])
+            edges = np.flatnonzero(equal[1:] != equal[:-1])
+            for x, y in zip(edges[::2], edges[1::2]):
+                if y - x >= min_words:
+                    repeated[a + x : a + y] = True
     return repeated
 
 
@@ -130,13 +135,18 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         .agg(F.min("word").alias("low"), F.max("word").alias("high"))
     )
     # A longer match would hold another fingerprint, so min_words more on either side are enough.
-    chunk_of = lambda word: F.floor(F.greatest(word - F.col("shift"), F.lit(0)) / CHUNK).cast("int")
-    chunks = F.sequence(chunk_of(F.col("low") - min_words), chunk_of(F.col("high") + LINE_WORDS + min_words))
-    wanted = runs.select("_id", "source", "shift", F.explode(chunks).alias("chunk")).checkpoint()
+    # Bounds are rounded to CHUNK words, so that copies ask for the same stretches.
+    begin = F.floor(F.greatest(F.col("low") - F.col("shift") - min_words, F.lit(0)) / CHUNK) * CHUNK
+    end = F.ceil((F.col("high") - F.col("shift") + LINE_WORDS + min_words) / CHUNK) * CHUNK
+    wanted = (
+        runs.groupBy("_id", "source", begin.cast("int").alias("begin"), end.cast("int").alias("end"))
+        .agg(F.collect_list("shift").alias("shifts"))
+        .checkpoint()
+    )
     matches = (
-        wanted.join(_earlier_words(docs, wanted), ["source", "chunk"])
+        wanted.join(_earlier_words(docs, wanted), ["source", "begin", "end"])
         .groupBy("_id")
-        .agg(F.collect_list(F.struct("source", "shift", "chunk", "codes")).alias("_matches"))
+        .agg(F.collect_list(F.struct("begin", "shifts", "codes")).alias("_matches"))
     )
     joined = docs.join(matches, "_id", "left").select(*columns, "_matches")
     schema = docs.select(*columns).withColumn("removed_words", F.lit(None).cast("long")).schema
