@@ -9,8 +9,10 @@ with the probability of their weighted similarity. Texts that agree in a whole b
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # texts of similarity 0.8 share a band with probability 0.99995
 N_COORDINATES = BANDS * ROWS
+STAR_ROUNDS = 3  # centers that each bucket gets before its other texts are compared in blocks
+BLOCK_TEXTS = 2000
+LIKELY = 0.62  # share of equal coordinates below which texts of similarity 0.8 lie once in a million times
 FIRST_STRIP = 1 / 64  # darts are drawn in strips of time: [0, 1/64), [1/64, 1/32), [1/32, 1/16), ...
 
 
@@ -92,7 +97,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _signed(docs: DataFrame, by_count: bool) -> DataFrame:
-    """(_id, node, bands): node is the hash of the text's words, null if it has none."""
+    """(_id, node, bands, signature): node is the hash of the text's words, null if it has none; signature has a byte per coordinate."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,17 +105,19 @@ def _signed(docs: DataFrame, by_count: bool) -> DataFrame:
                 shingles, counts, first, content = shingle_sets(part)
                 times = dart_signatures(shingles, counts.astype(float) if by_count else np.ones(len(counts)), first)
                 bits = times.view(np.uint64).reshape(-1, BANDS, ROWS)
+                short = (mix(bits) >> np.uint64(56)).astype(np.uint8).reshape(len(part), N_COORDINATES)
                 bands = mix((mix(bits) * _POWERS[:ROWS]).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, len(part)),
                         pa.array(content.view(np.int64), mask=np.diff(first) == 0),
                         pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
+                        pa.array([row.tobytes() for row in short], pa.binary()),
                     ],
-                    ["_id", "node", "bands"],
+                    ["_id", "node", "bands", "signature"],
                 )
 
-    return docs.select("_id", "text").mapInArrow(run, "_id long, node long, bands array<long>")
+    return docs.select("_id", "text").mapInArrow(run, "_id long, node long, bands array<long>, signature binary")
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -127,25 +134,65 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (node, center) with `linked`: whether they share enough of all their shingles."""
+def _beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """pairs (node, center) with the column of both sides, as a and b."""
+    return (
+        pairs.join(values.select("node", F.col(column).alias("a")), "node")
+        .join(values.select(F.col("node").alias("center"), F.col(column).alias("b")), "center")
+        .select("node", "center", "a", "b")
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal coordinates, less those whose bytes are equal by chance."""
+    return ((a == b).mean(-1) - 1 / 256) * 256 / 255
+
+
+def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (node, center) that share enough of all their shingles. Signatures rule most others out beforehand."""
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, N_COORDINATES) for k in (2, 3))
+                yield batch.select(["node", "center"]).filter(pa.array(_agreement(a, b) >= LIKELY - (SIMILARITY - similarity)))
+
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                if min(len(a), len(b)) < similarity * max(len(a), len(b)):
-                    linked.append(False)
-                    continue
                 both = np.sort(np.concatenate([a, b]))
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(shared >= similarity * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["node", "center", "linked"])
+            yield batch.select(["node", "center"]).filter(pa.array(linked, pa.bool_()))
+
+    pairs = _beside(pairs, signatures, "signature").mapInArrow(likely, "node long, center long")
+    return _beside(pairs, sets, "shingles").mapInArrow(exact, "node long, center long")
+
+
+def _compared_in_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Likely pairs among all texts of each bucket. A task compares two blocks of BLOCK_TEXTS texts by signature."""
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    placed = members.join(sizes.join(members.groupBy("band").count().where("count > 1"), "band"), "band").join(signatures, "node")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = placed.withColumn("own", own).withColumn("other", other)
+    placed = placed.withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
+
+    def compare(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
+        nodes = texts["node"].to_numpy()
+        signature = np.frombuffer(b"".join(texts["signature"]), np.uint8).reshape(-1, N_COORDINATES)
+        first = texts["own"].to_numpy() == key[1]
+        found = [np.zeros((2, 0), np.int64)]
+        for i in np.flatnonzero(first):
+            others = np.flatnonzero(~first) if key[1] != key[2] else np.arange(i + 1, len(nodes))
+            near = others[_agreement(signature[others], signature[i]) >= LIKELY]
+            found.append(np.stack([nodes[near], np.full(len(near), nodes[i])]))
+        node, center = np.concatenate(found, 1)
+        return pd.DataFrame({"node": node, "center": center})
 
-    of_center = sets.select(F.col("node").alias("center"), F.col("shingles").alias("center_shingles"))
-    joined = pairs.join(sets, "node").join(of_center, "center").select("node", "center", "shingles", "center_shingles")
-    return joined.mapInArrow(run, "node long, center long, linked boolean")
+    return placed.groupBy("band", "x", "y").applyInPandas(compare, "node long, center long")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_count: bool = False) -> DataFrame:
@@ -157,27 +204,29 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     were found between a text and different ones. Equal words in equal order make equal texts, which are one text
     here, however many copies there are. Null texts and texts without words are alone in their class.
 
-    In a band's bucket all texts are compared with one of them, not with each other; those
-    unlike it then get a center of their own, until none is left. So work grows with the rows in buckets.
+    In a band's bucket all texts are compared with the one that shares most buckets, not with each other; those
+    unlike it get another center, STAR_ROUNDS times. The few texts then left are compared in blocks.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id"), "text")
     signed = _signed(docs, by_count).checkpoint()
-    texts = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("_id", "bands")).alias("one"))
-    members = texts.select("node", F.col("one._id").alias("_id"), F.explode("one.bands").alias("band"))
-    crowded = members.groupBy("band").count().where("count > 1").select("band")
+    texts = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("_id", "bands", "signature")).alias("one"))
+    members = texts.select("node", F.explode("one.bands").alias("band"))
+    crowded = members.groupBy("band").count().where("count > 1")
     members = members.join(crowded, "band").checkpoint()
-    sets = _sets_of(docs, members.select("node", "_id").distinct()).checkpoint()
-    members = members.select("band", "node")
-    links = None
-    while not members.isEmpty():
-        centers = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "node"), "node")).alias("c"), F.count("*").alias("n"))
-        members = members.join(centers.where("n > 1"), "band").select("band", "node", F.col("c.node").alias("center")).where("node <> center")
-        judged = _similar(members.select("node", "center").distinct(), sets, similarity).checkpoint()
-        found = judged.where("linked").select("node", "center")
-        links = found if links is None else links.unionAll(found)
-        members = members.join(judged.where("not linked"), ["node", "center"]).select("band", "node").checkpoint()
-    if links is None:
-        links = docs.sparkSession.createDataFrame([], "node long, center long")
+    shared = members.groupBy("node").agg(F.sum("count").alias("shared"))
+    known = texts.join(shared, "node").select("node", "one._id", "one.signature", "shared").checkpoint()
+    signatures = known.select("node", "signature")
+    sets = _sets_of(docs, known).checkpoint()
+    members = members.select("band", "node").join(known.select("node", "shared"), "node")
+    links = []
+    for _ in range(STAR_ROUNDS):
+        centers = members.groupBy("band").agg(F.max(F.struct("shared", "node")).alias("c"), F.count("*").alias("n")).where("n > 1")
+        around = members.join(centers, "band").select("band", "node", "shared", F.col("c.node").alias("center")).where("node <> center")
+        links.append(_linked(around.select("node", "center").distinct(), signatures, sets, similarity).checkpoint())
+        members = around.join(links[-1], ["node", "center"], "left_anti").select("band", "node", "shared").checkpoint()
+    left = _compared_in_blocks(members.select("band", "node"), signatures).distinct()
+    links.append(_linked(left, signatures, sets, similarity))
+    links = reduce(DataFrame.unionAll, links)
     links = links.select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct().checkpoint()
     roots = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
