@@ -21,8 +21,8 @@ from funnelkit.llm.piece_vocabulary import SPACE, load_vocabulary
 from funnelkit.llm.words import in_pieces
 
 MARK = b"\xff"  # the space mark in indexed text; no UTF-8 text has this byte
-WORDS_AT_ONCE = 50_000  # words whose suffixes are sorted together
-MAX_WORDS = 600_000  # words kept from batch to batch; beyond it they are encoded anew
+WORDS_AT_ONCE = 25_000  # words whose suffixes are sorted together
+MAX_WORDS = 250_000  # words kept from batch to batch; beyond it they are encoded anew
 
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -208,7 +208,7 @@ def encode_pieces(texts: DataFrame, model_file: str, text_column: str = "text",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model_file)
         for batch in batches:
-            for at, part in in_pieces(batch.column(text_column), 16 << 20):
+            for at, part in in_pieces(batch.column(text_column), 2 << 20):
                 ids, first = encoder.encode(part.to_pylist())
                 arrays = [*batch.slice(at, len(part)).columns, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))]
                 yield pa.RecordBatch.from_arrays(arrays, schema.names)
