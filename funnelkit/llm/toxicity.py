@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.words import LETTERS, Words, find_words, in_pieces
 
-SAMPLE_ROWS = 4000  # at most so many labelled documents are learned from, half of them toxic if there are as many
+SAMPLE_ROWS = 3000  # at most so many labelled documents are learned from, half of them toxic if there are as many
 BEGINNINGS = (4, 5, 6, 8, 10)  # bytes
 SENTENCE_WORDS = 200  # longer sentences are cut
 TABLE = 1 << 20  # features are numbered by their hash
@@ -136,8 +136,8 @@ def fit_tagger(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray) -> To
     n = np.array([max((~toxic).sum(), 1), max(toxic.sum(), 1)]) + 1.0
     surely = np.log(counts[1] / n[1]) - np.log(counts[0] / n[0]) - 1.5 * np.sqrt(1 / counts[0] + 1 / counts[1])
     used = np.flatnonzero(surely > 0.5)
-    number = np.full(TABLE, len(used))
-    number[used] = np.arange(len(used))
+    number = np.full(TABLE, len(used), np.int32)
+    number[used] = np.arange(len(used), dtype=np.int32)
     # Sentences with a telling feature, and every tenth of the others.
     xs, ys, lengths = [], [], []
     for features, in_toxic, start, length, _ in parts:
