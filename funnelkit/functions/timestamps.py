@@ -159,10 +159,11 @@ def _reading_stages(text: str, event_type: str, on_invalid: str) -> list[dict[st
         f = F.col("_tf")
         ts = F.make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"])
         parsed = F.when(F.col("_real"), ts)
+        real = F.col("_known") & fields_are_real(F.col("_tf"))
         if on_invalid == "error":
-            impossible = F.col("_known") & ~F.col("_real")
+            # Raised in the stage that both results are read from, so it cannot be pruned away.
             message = F.concat(F.lit("impossible event time: "), F.col(text))
-            parsed = F.when(impossible, F.raise_error(message)).otherwise(parsed)
+            real = F.when(F.col("_known") & ~fields_are_real(F.col("_tf")), F.raise_error(message).cast("boolean")).otherwise(real)
         std = F.when(
             F.col("_real"),
             F.format_string("%04d-%02d-%02d %02d:%02d", f["year"], f["month"], f["day"], f["hour"], f["minute"]),
@@ -171,7 +172,7 @@ def _reading_stages(text: str, event_type: str, on_invalid: str) -> list[dict[st
             {"_fmt": time_format(F.col(text), F.col(event_type))},
             {"_tf": time_fields(F.col(text), F.col("_fmt"))},
             {"_known": F.col("_fmt") != F.lit("unparsed")},
-            {"_real": F.col("_known") & fields_are_real(F.col("_tf"))},
+            {"_real": real},
             {"parsed_ts": parsed, "timestamp_std": std},
         ]
     return _STAGE_CACHE[key]

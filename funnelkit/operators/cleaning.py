@@ -18,9 +18,8 @@ larger than `heavy_session_rows` (a crawler, a stuck client, a shared id) would
 one task sort it alone, so such sessions take a second route: they are cut into
 chunks of one funnel step and one minute, each chunk is ranked on its own, and the
 chunks' row counts and latest times are turned into per-chunk offsets by a small
-window over the chunk table. The list of heavy sessions is bounded
-(`max_heavy_sessions`) and broadcast; any further large session still takes the
-exact ordinary route.
+window over the chunk table. Every heavy session takes this route, however many
+there are.
 """
 
 from __future__ import annotations
@@ -38,11 +37,10 @@ from funnelkit.functions.steps import (
 )
 from funnelkit.functions.timestamps import with_event_time
 from funnelkit.schemas import DEFAULT_STEPS, LOG_COLUMNS
+from funnelkit.session import checkpoint_root
 
 # Sessions with more rows than this are ranked in (step, minute) chunks.
 HEAVY_SESSION_ROWS = 1_000_000
-# At most this many of the largest such sessions are routed that way (broadcast list).
-MAX_HEAVY_SESSIONS = 10_000
 
 # Order of a session's events: funnel step, recorded minute, then the remaining
 # columns as tie-breakers so that the numbering is deterministic.
@@ -96,49 +94,34 @@ def standardize_timestamps(unique: DataFrame, on_invalid: str = "error") -> Data
 # ---------------------------------------------------------------- stage 3: order
 
 
-def heavy_sessions(
-    events: DataFrame,
-    min_rows: int = HEAVY_SESSION_ROWS,
-    max_sessions: int = MAX_HEAVY_SESSIONS,
-) -> DataFrame:
-    """The largest sessions with more than min_rows rows, at most max_sessions of them.
+def heavy_sessions(events: DataFrame, min_rows: int = HEAVY_SESSION_ROWS) -> DataFrame:
+    """The sessions with more than min_rows rows.
 
-    Per-session counts are a partial aggregate (one small row per session and map
-    task); the result has a proven bound of max_sessions rows, so it is broadcast.
+    Per-session counts are a partial aggregate, one small row per session and map task.
     """
     return (
         events.groupBy("session_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > F.lit(min_rows))
-        .orderBy(F.col("_rows").desc())
-        .limit(max_sessions)
         .select(F.col("session_id").alias("_heavy_session"))
     )
 
 
 def split_sessions(df: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of ordinary sessions, rows of heavy sessions); a null session_id is a session."""
-    listed = F.broadcast(heavy)
     cond = F.col("session_id").eqNullSafe(F.col("_heavy_session"))
-    return df.join(listed, cond, "left_anti"), df.join(listed, cond, "left_semi")
+    return df.join(heavy, cond, "left_anti"), df.join(heavy, cond, "left_semi")
 
 
-def split_by_size(
-    df: DataFrame,
-    heavy_session_rows: int = HEAVY_SESSION_ROWS,
-    max_heavy_sessions: int = MAX_HEAVY_SESSIONS,
-) -> tuple[DataFrame, DataFrame | None]:
+def split_by_size(df: DataFrame, heavy_session_rows: int = HEAVY_SESSION_ROWS) -> tuple[DataFrame, DataFrame | None]:
     """(ordinary rows, heavy rows or None when no session is heavy).
 
-    The heavy list is fetched first (at most max_heavy_sessions ids, from a
-    session_id-only aggregate), so a log without heavy sessions gets a plan with no
-    heavy route at all, and a log with some broadcasts a list of known size.
+    The heavy list is stored first, so a log without heavy sessions gets a plan with no
+    heavy route at all, and Spark knows the list's size when it plans the joins.
     """
-    ids = [r["_heavy_session"] for r in heavy_sessions(df, heavy_session_rows, max_heavy_sessions).collect()]
-    if not ids:
-        return df, None
-    listed = df.sparkSession.createDataFrame([(i,) for i in ids], "_heavy_session string")
-    return split_sessions(df, listed)
+    checkpoint_root(df.sparkSession)
+    heavy = heavy_sessions(df, heavy_session_rows).checkpoint()
+    return (df, None) if heavy.isEmpty() else split_sessions(df, heavy)
 
 
 def with_funnel_step(df: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -> DataFrame:
@@ -204,7 +187,6 @@ def order_funnel_events(
     steps: Sequence[str] = DEFAULT_STEPS,
     sort: bool = False,
     heavy_session_rows: int = HEAVY_SESSION_ROWS,
-    max_heavy_sessions: int = MAX_HEAVY_SESSIONS,
 ) -> DataFrame:
     """Numbers each session's events in funnel order and aligns their times.
 
@@ -215,7 +197,7 @@ def order_funnel_events(
     timestamp_funnel_aligned is the running maximum of timestamp_std in that order.
     """
     df = with_funnel_step(standardized, steps)
-    normal, heavy = split_by_size(df, heavy_session_rows, max_heavy_sessions)
+    normal, heavy = split_by_size(df, heavy_session_rows)
     out = rank_by_window(normal)
     if heavy is not None:
         out = out.unionByName(rank_by_chunks(heavy))
@@ -287,13 +269,12 @@ def _clean_ordinary(raw: DataFrame, steps: Sequence[str], on_invalid: str) -> Da
 def _clean_heavy(raw: DataFrame, steps: Sequence[str], on_invalid: str) -> DataFrame:
     ordered = rank_by_chunks(with_funnel_step(standardize_timestamps(dedupe_events(raw), on_invalid), steps))
     df = with_step_num(ordered, steps)
-    # At most max_heavy_sessions masks: a bounded broadcast.
     valid = (
         step_masks(df.where(F.col("session_id").isNotNull()))
         .where(mask_is_complete_prefix(F.col("_mask")))
         .select(F.col("session_id").alias("_valid_session"))
     )
-    return df.join(F.broadcast(valid), F.col("session_id") == F.col("_valid_session"), "left_semi").select(
+    return df.join(valid, F.col("session_id") == F.col("_valid_session"), "left_semi").select(
         *CLEANED_COLUMNS
     )
 
@@ -303,7 +284,6 @@ def clean_events(
     steps: Sequence[str] = DEFAULT_STEPS,
     on_invalid: str = "error",
     heavy_session_rows: int = HEAVY_SESSION_ROWS,
-    max_heavy_sessions: int = MAX_HEAVY_SESSIONS,
 ) -> DataFrame:
     """Raw log -> cleaned events: dedupe, standardise times, order and align, keep valid funnels.
 
@@ -311,7 +291,7 @@ def clean_events(
     dedupe_events(events)))), planned so that ordinary sessions need one shuffle.
     """
     raw = events.select(*LOG_COLUMNS)
-    normal, heavy = split_by_size(raw, heavy_session_rows, max_heavy_sessions)
+    normal, heavy = split_by_size(raw, heavy_session_rows)
     cleaned = _clean_ordinary(normal, steps, on_invalid)
     if heavy is not None:
         cleaned = cleaned.unionByName(_clean_heavy(heavy, steps, on_invalid))

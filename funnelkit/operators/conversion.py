@@ -92,6 +92,32 @@ def dropoff_by_platform(sessions: DataFrame, n_steps: int = len(DEFAULT_STEPS))
     )
 
 
+def platform_device_dropoff(sessions: DataFrame, n_steps: int = len(DEFAULT_STEPS)) -> DataFrame:
+    """Drop-off of every platform and device pair, beside the platform's and the device's own.
+
+    A pair that loses more than both points to that app on that device; one that follows its
+    platform, or its device, points there.
+    """
+    rows = transition_rows(sessions, ["platform", "device"], n_steps).withColumn("dropped", F.col("sessions_from") - F.col("sessions_to"))
+
+    def rate_of_all(column: str) -> Column:
+        over = Window.partitionBy(column, "from_step")
+        return ratio(F.sum("dropped").over(over), F.sum("sessions_from").over(over))
+
+    return rows.select(
+        "platform",
+        "device",
+        "from_step",
+        "to_step",
+        "sessions_from",
+        "sessions_to",
+        "dropped",
+        ratio("dropped", "sessions_from").alias("dropoff_rate"),
+        rate_of_all("platform").alias("platform_dropoff_rate"),
+        rate_of_all("device").alias("device_dropoff_rate"),
+    )
+
+
 def hour_of_start() -> Column:
     return F.hour("session_start")
 

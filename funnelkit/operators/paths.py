@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.functions.rates import ratio
-from funnelkit.operators.cleaning import HEAVY_SESSION_ROWS, MAX_HEAVY_SESSIONS, split_by_size
+from funnelkit.operators.cleaning import HEAVY_SESSION_ROWS, split_by_size
 from funnelkit.schemas import DEFAULT_STEPS
 
 PATH_SEPARATOR = ">"
@@ -23,7 +23,6 @@ def previous_in_session(
     minute: str = "timestamp_std",
     seq: str = "funnel_row_num",
     heavy_session_rows: int = HEAVY_SESSION_ROWS,
-    max_heavy_sessions: int = MAX_HEAVY_SESSIONS,
 ) -> DataFrame:
     """Adds _previous: `value` of the preceding row of the session, in recorded order
     (minute ascending with nulls last, then seq), null for a session's first row.
@@ -34,7 +33,7 @@ def previous_in_session(
     session's previous chunk, found by a window over the chunk table (bounded by the
     session's span in minutes). seq must be unique within a session.
     """
-    normal, heavy = split_by_size(df, heavy_session_rows, max_heavy_sessions)
+    normal, heavy = split_by_size(df, heavy_session_rows)
     w = Window.partitionBy("session_id").orderBy(F.col(minute).asc_nulls_last(), F.col(seq).asc())
     ordinary = normal.withColumn("_previous", F.lag(value).over(w))
     if heavy is None:
@@ -62,8 +61,8 @@ def previous_in_session(
 
 
 def recorded_last(df: DataFrame, value: str, minute: str = "timestamp_std", seq: str = "funnel_row_num") -> DataFrame:
-    """(session_id, _last): `value` of each session's last row in recorded order (a partial aggregate)."""
-    key = F.struct(F.col(minute).isNotNull().alias("_timed"), F.col(minute), F.col(seq))
+    """(session_id, _last): `value` of each session's last row in recorded order, unread times last (a partial aggregate)."""
+    key = F.struct(F.col(minute).isNull().alias("_untimed"), F.col(minute), F.col(seq))
     return df.groupBy("session_id").agg(F.max_by(value, key).alias("_last"))
 
 

@@ -68,3 +68,9 @@ def daily_funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_completion_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return revenue.daily_completion_anomalies(revenue.daily_funnel_summary(i.valued_facts, i.weather))
+
+
+def session_revenue_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value and completion per delivery area."""
+    inputs = Inputs(spark, data_dir)
+    return revenue.session_revenue_by_area(inputs.cleaned, inputs.facts)

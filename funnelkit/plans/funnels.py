@@ -35,6 +35,11 @@ def dropoff_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.dropoff_by_platform(Inputs(spark, data_dir).facts)
 
 
+def platform_device_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-off per platform and device, to tell an app problem from a device problem."""
+    return conversion.platform_device_dropoff(Inputs(spark, data_dir).facts)
+
+
 def conversion_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.conversion_by(Inputs(spark, data_dir).facts, "device")
 

@@ -104,10 +104,15 @@ def load_order_events(
 ) -> LoadResult:
     """Validate the raw log at source into a typed table and a quarantine.
 
-    Both targets are snapshots: an existing one is never overwritten. Every input row
+    A CSV log may lack received_at, which is then null. Both targets are snapshots: an existing one is never overwritten. Every input row
     lands in exactly one of them.
     """
-    raw = read_declared(spark, source, TABLE_SCHEMAS["order_events"], fmt)
+    schema = TABLE_SCHEMAS["order_events"]
+    if fmt == "csv" and "received_at" not in spark.read.option("header", "true").csv(source).columns:
+        nine = T.StructType([f for f in schema if f.name != "received_at"])
+        raw = read_declared(spark, source, nine, fmt).withColumn("received_at", F.lit(None).cast(schema["received_at"].dataType))
+    else:
+        raw = read_declared(spark, source, schema, fmt)
     passing, quarantined = validate_events(raw)
     write_snapshot(passing, target)
     write_snapshot(quarantined, quarantine)
