@@ -27,6 +27,7 @@ N_COORDINATES = BANDS * ROWS
 STAR_ROUNDS = 3  # centers that each bucket gets before its other texts are compared in blocks
 BLOCK_TEXTS = 2000
 LIKELY = 0.62  # share of equal coordinates below which texts of similarity 0.8 lie once in a million times
+LIKELY_IN_BLOCKS = 0.7  # the same among the rest, where pairs are many: 3 in a thousand
 FIRST_STRIP = 1 / 64  # darts are drawn in strips of time: [0, 1/64), [1/64, 1/32), [1/32, 1/16), ...
 
 
@@ -172,7 +173,10 @@ def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity
 
 
 def _compared_in_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Likely pairs among all texts of each bucket. A task compares two blocks of BLOCK_TEXTS texts by signature."""
+    """Likely pairs among all texts of each bucket. A task compares two blocks of BLOCK_TEXTS texts by signature.
+
+    signatures has node, signature and home; texts with the same home are linked already and not paired.
+    """
     sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
     placed = members.join(sizes.join(members.groupBy("band").count().where("count > 1"), "band"), "band").join(signatures, "node")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -183,11 +187,12 @@ def _compared_in_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
     def compare(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
         nodes = texts["node"].to_numpy()
         signature = np.frombuffer(b"".join(texts["signature"]), np.uint8).reshape(-1, N_COORDINATES)
-        first = texts["own"].to_numpy() == key[1]
+        first, home = texts["own"].to_numpy() == key[1], texts["home"].to_numpy()
         found = [np.zeros((2, 0), np.int64)]
         for i in np.flatnonzero(first):
             others = np.flatnonzero(~first) if key[1] != key[2] else np.arange(i + 1, len(nodes))
-            near = others[_agreement(signature[others], signature[i]) >= LIKELY]
+            others = others[home[others] != home[i]]
+            near = others[_agreement(signature[others], signature[i]) >= LIKELY_IN_BLOCKS]
             found.append(np.stack([nodes[near], np.full(len(near), nodes[i])]))
         node, center = np.concatenate(found, 1)
         return pd.DataFrame({"node": node, "center": center})
@@ -224,7 +229,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
         around = members.join(centers, "band").select("band", "node", "shared", F.col("c.node").alias("center")).where("node <> center")
         links.append(_linked(around.select("node", "center").distinct(), signatures, sets, similarity).checkpoint())
         members = around.join(links[-1], ["node", "center"], "left_anti").select("band", "node", "shared").checkpoint()
-    left = _compared_in_blocks(members.select("band", "node"), signatures).distinct()
+    homes = reduce(DataFrame.unionAll, links).groupBy("node").agg(F.min("center").alias("home"))
+    homed = signatures.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
+    left = _compared_in_blocks(members.select("band", "node"), homed).distinct()
     links.append(_linked(left, signatures, sets, similarity))
     links = reduce(DataFrame.unionAll, links)
     links = links.select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct().checkpoint()
