@@ -9,7 +9,6 @@ with the probability of their weighted similarity. Texts that agree in a whole b
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,12 +18,12 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.words import LETTERS, _POWERS, find_words, in_pieces, mix, shingle_hashes
+from funnelkit.operators.dimensions import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # texts of similarity 0.8 share a band with probability 0.99995
 N_COORDINATES = BANDS * ROWS
-STAR_ROUNDS = 3  # centers that each bucket gets before its other texts are compared in blocks
 BLOCK_TEXTS = 2000
 LIKELY = 0.62  # share of equal coordinates below which texts of similarity 0.8 lie once in a million times
 LIKELY_IN_BLOCKS = 0.7  # the same among the rest, where pairs are many: 3 in a thousand
@@ -168,17 +167,26 @@ def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity
                 linked.append(shared >= similarity * (len(both) - shared))
             yield batch.select(["node", "center"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs = _beside(pairs, signatures, "signature").mapInArrow(likely, "node long, center long")
-    return _beside(pairs, sets, "shingles").mapInArrow(exact, "node long, center long")
+    pairs = _beside(pairs, signatures, "signature").mapInArrow(likely, "node long, center long").checkpoint()
+    # Shingles are the bulk of the data: only those of texts in a likely pair are shuffled.
+    wanted = pairs.select(F.explode(F.array("node", "center")).alias("node")).distinct()
+    return _beside(pairs, sets.join(broadcast_if_small(wanted), "node", "left_semi"), "shingles").mapInArrow(exact, "node long, center long")
+
+
+def _apart(pairs: DataFrame, homes: DataFrame) -> DataFrame:
+    """The pairs (node, center) whose texts are not known to be in one class; homes has node and home."""
+    return _beside(pairs, homes, "home").where("a <> b").select("node", "center")
 
 
 def _compared_in_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Likely pairs among all texts of each bucket. A task compares two blocks of BLOCK_TEXTS texts by signature.
+    """Likely pairs of each bucket's texts with different homes. A task compares two blocks of BLOCK_TEXTS texts by signature.
 
-    signatures has node, signature and home; texts with the same home are linked already and not paired.
+    members has band, node and home; buckets whose texts all have one home need no comparison, nor do those of two
+    texts, one of which was the other's center.
     """
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    placed = members.join(sizes.join(members.groupBy("band").count().where("count > 1"), "band"), "band").join(signatures, "node")
+    mixed = members.groupBy("band").agg(F.count("*").alias("n"), F.min("home").alias("x"), F.max("home").alias("y")).where("n > 2 and x <> y")
+    sizes = mixed.select("band", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    placed = members.join(sizes, "band").join(signatures, "node")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.withColumn("own", own).withColumn("other", other)
@@ -200,6 +208,10 @@ def _compared_in_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
     return placed.groupBy("band", "x", "y").applyInPandas(compare, "node long, center long")
 
 
+def _ordered(links: DataFrame) -> DataFrame:
+    return links.select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_count: bool = False) -> DataFrame:
     """(doc_id, class_id, n_links): one row per row of docs.
 
@@ -209,8 +221,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     were found between a text and different ones. Equal words in equal order make equal texts, which are one text
     here, however many copies there are. Null texts and texts without words are alone in their class.
 
-    In a band's bucket all texts are compared with the one that shares most buckets, not with each other; those
-    unlike it get another center, STAR_ROUNDS times. The few texts then left are compared in blocks.
+    The text of a band's bucket that shares most buckets is its center. Every text is compared with the greatest of its
+    centers, then with those of its centers that are not in its class yet. Buckets that still hold several classes are
+    compared whole, in blocks, between texts of different classes.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id"), "text")
     signed = _signed(docs, by_count).checkpoint()
@@ -223,21 +236,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     signatures = known.select("node", "signature")
     sets = _sets_of(docs, known).checkpoint()
     members = members.select("band", "node").join(known.select("node", "shared"), "node")
-    links = []
-    for _ in range(STAR_ROUNDS):
-        centers = members.groupBy("band").agg(F.max(F.struct("shared", "node")).alias("c"), F.count("*").alias("n")).where("n > 1")
-        around = members.join(centers, "band").select("band", "node", "shared", F.col("c.node").alias("center")).where("node <> center")
-        links.append(_linked(around.select("node", "center").distinct(), signatures, sets, similarity).checkpoint())
-        members = around.join(links[-1], ["node", "center"], "left_anti").select("band", "node", "shared").checkpoint()
-    homes = reduce(DataFrame.unionAll, links).groupBy("node").agg(F.min("center").alias("home"))
-    homed = signatures.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
-    left = _compared_in_blocks(members.select("band", "node"), homed).distinct()
-    links.append(_linked(left, signatures, sets, similarity))
-    links = reduce(DataFrame.unionAll, links)
-    links = links.select(F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct().checkpoint()
+    centers = members.groupBy("band").agg(F.max(F.struct("shared", "node")).alias("center"))
+    around = members.join(centers, "band").where("node <> center.node").groupBy("node", "center").agg(F.lit(1)).select("node", "center").checkpoint()
+    greatest = around.groupBy("node").agg(F.max("center").alias("center")).select("node", "center.node")
+    tied = _linked(greatest.toDF("node", "center"), signatures, sets, similarity).checkpoint()
+    homes = known.select("node").join(tied, "node", "left").select("node", F.coalesce("center", "node").alias("home"))
+    others = _apart(around.select("node", F.col("center.node").alias("center")), homes)
+    links = _ordered(tied.unionAll(_linked(others, signatures, sets, similarity))).checkpoint()
     roots = connected_components(links)
+    homes = known.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("home")).checkpoint()
+    across = _compared_in_blocks(members.select("band", "node").join(homes, "node"), signatures).distinct()
+    across = _linked(across, signatures, sets, similarity).checkpoint()
+    joined = _beside(across, homes, "home").select(F.col("a").alias("node"), F.col("b").alias("center"))
+    joined = connected_components(_ordered(joined)).withColumnRenamed("node", "home")
+    roots = homes.join(joined, "home", "left").select("node", F.coalesce("root", "home").alias("root"))
+    links = links.unionAll(_ordered(across))
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    grouped = roots.join(degree, "node")
+    grouped = roots.join(degree, "node", "left")
     placed = signed.select("_id", "node").join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("_id").alias("class_id"))
     as_id = lambda c: F.when(F.col(c) != -(2**63), F.col(c))
