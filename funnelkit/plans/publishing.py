@@ -13,7 +13,7 @@ from funnelkit.plans.inputs import Inputs
 from funnelkit.session import scratch_path
 from funnelkit.sources import tables
 from funnelkit.sources.sinks import read_snapshot, write_snapshot
-from funnelkit.sources.session_tables import build_cleaned_table, merge_sessions
+from funnelkit.sources.session_tables import SessionTable, merge_sessions
 
 DASHBOARD_TABLES = (
     "session_facts",
@@ -106,18 +106,14 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_CUTOFF = dt.datetime(2026, 4, 1)
 
 
-def read_cleaned_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*cleaning.CLEANED_COLUMNS)
-
-
 def merge_late_events(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Build the cleaned table from rows received before cutoff, then merge the later rows."""
     Inputs(spark, data_dir)
     events = tables.order_events(spark, data_dir)
     root = scratch_path(spark, "merge_late_events")
-    table = f"{root}/events_cleaned"
+    table = SessionTable(spark, f"{root}/events_cleaned")
     before = events.where(F.col("received_at") < F.lit(cutoff))
     after = events.where(~(F.col("received_at") < F.lit(cutoff)) | F.col("received_at").isNull())
-    build_cleaned_table(before, table)
-    merge_sessions(spark, table, events, after, f"{root}/_staging")
-    return read_cleaned_table(spark, table)
+    table.create(cleaning.clean_events(before))
+    merge_sessions(table, events, after)
+    return table.read().select(*cleaning.CLEANED_COLUMNS)

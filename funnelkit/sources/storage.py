@@ -38,3 +38,25 @@ def staging_path(target: str) -> str:
     """A fresh folder beside target's parent for writing before an atomic move."""
     parent, _, name = target.rstrip("/").rpartition("/")
     return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that is either there whole or not there."""
+    partial = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex[:12]}"
+    fs, p = _fs(spark, partial)
+    out = fs.create(p)
+    out.write(bytearray(text.encode()))
+    out.close()
+    rename(spark, partial, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
