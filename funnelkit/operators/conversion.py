@@ -254,3 +254,62 @@ def platform_share_daily(sessions: DataFrame) -> DataFrame:
         ratio(F.col("sessions"), F.sum("sessions").over(day)).alias("session_share"),
         ratio(F.col("orders"), F.sum("orders").over(day)).alias("order_share"),
     )
+
+
+def weekly_completion_drivers(
+    enriched: DataFrame, dimensions: Sequence[str] = ("platform", "device", "area", "condition")
+) -> DataFrame:
+    """Splits each week's change in completion rate into changed shares and changed rates.
+
+    Per value of each dimension, mix_effect is what its changed share of sessions contributed and
+    rate_effect what its changed completion rate did; within a week and dimension they add up to the
+    whole change. Only weeks whose preceding calendar week has sessions are compared.
+    """
+    week = monday_of(F.to_date("session_start"))
+    values = F.array(
+        *[F.struct(week.alias("_week"), "completed", F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions]
+    )
+    weekly = (
+        enriched.where(F.col("session_start").isNotNull())
+        .select(F.inline(values))
+        .groupBy("_week", "dimension", "value")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if("completed").alias("_done"))
+    )
+    # Each week's counts serve as that week's own and as the next week's "before".
+    roles = F.array(
+        F.struct(F.col("_week").alias("week_start"), F.lit(True).alias("_after"), "dimension", "value", "_n", "_done"),
+        F.struct(F.date_add("_week", 7).alias("week_start"), F.lit(False).alias("_after"), "dimension", "value", "_n", "_done"),
+    )
+
+    def total(column: str, after: bool) -> Column:
+        return F.sum(F.when(F.col("_after") == F.lit(after), F.col(column)).otherwise(0))
+
+    counts = (
+        weekly.select(F.inline(roles))
+        .groupBy("week_start", "dimension", "value")
+        .agg(
+            total("_n", False).alias("_n0"),
+            total("_n", True).alias("_n1"),
+            total("_done", False).alias("_done0"),
+            total("_done", True).alias("_done1"),
+        )
+    )
+    whole = Window.partitionBy("week_start", "dimension")
+    for c in ("_n0", "_n1", "_done0", "_done1"):
+        counts = counts.withColumn(f"_all{c}", F.sum(c).over(whole))
+    before, after = ratio("_done0", "_n0"), ratio("_done1", "_n1")
+    rated = counts.where((F.col("_all_n0") > 0) & (F.col("_all_n1") > 0)).select(
+        "week_start",
+        "dimension",
+        "value",
+        ratio("_n0", "_all_n0").alias("share_before"),
+        ratio("_n1", "_all_n1").alias("share_after"),
+        F.coalesce(before, after).alias("rate_before"),
+        F.coalesce(after, before).alias("rate_after"),
+        ((ratio("_all_done0", "_all_n0") + ratio("_all_done1", "_all_n1")) / 2).alias("_overall"),
+    )
+    mix = (F.col("share_after") - F.col("share_before")) * (
+        (F.col("rate_before") + F.col("rate_after")) / 2 - F.col("_overall")
+    )
+    rate = (F.col("share_before") + F.col("share_after")) / 2 * (F.col("rate_after") - F.col("rate_before"))
+    return rated.withColumn("mix_effect", mix).withColumn("rate_effect", rate).drop("_overall")

@@ -122,3 +122,38 @@ def repeat_customer_rate(facts: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_orders") >= 2).alias("repeat_customers"))
         .withColumn("repeat_rate", ratio("repeat_customers", "customers"))
     )
+
+
+def abandoned_session_recovery(facts: DataFrame, window_seconds: int = 24 * 3600) -> DataFrame:
+    """How many abandoned sessions are followed by an order of the same customer, and on which platform.
+
+    The customer's earliest completed session from the abandoned one's start to window_seconds later
+    decides (ties: first session_id). The shared GUEST account takes no part, and sessions without
+    an account have no later order. A customer's sessions are compared in slices of window_seconds;
+    orders stand in their own slice and the one before, so busy accounts spread over many tasks.
+    """
+    started = facts.where(F.col("session_start").isNotNull() & ~F.col("user_id").eqNullSafe(F.lit("GUEST"))).select(
+        "session_id",
+        "user_id",
+        "platform",
+        "max_step",
+        "completed",
+        F.col("session_start").cast("timestamp").cast("long").alias("_at"),
+    )
+    own = F.floor(F.col("_at") / F.lit(window_seconds))
+    slices = F.when(F.col("completed"), F.array(own, own - 1)).otherwise(F.array(own))
+    later = (
+        Window.partitionBy("user_id", F.when(F.col("user_id").isNull(), F.col("session_id")), "_slice")
+        .orderBy("_at")
+        .rangeBetween(0, window_seconds)
+    )
+    order = F.min(F.when(F.col("completed"), F.struct("_at", "session_id", "platform"))).over(later)
+    abandoned = (
+        started.withColumn("_slice", F.explode(slices))
+        .withColumn("_order", order)
+        .where(~F.col("completed"))
+        .groupBy("platform", F.col("max_step").alias("last_step"), F.col("_order.platform").alias("order_platform"))
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    total = F.sum("sessions").over(Window.partitionBy("platform", "last_step"))
+    return abandoned.withColumn("share", ratio(F.col("sessions"), total))

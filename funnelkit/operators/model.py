@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,26 +45,21 @@ def propensity_features(enriched: DataFrame) -> DataFrame:
 
 
 def completion_propensity_model(
-    enriched: DataFrame, split: dt.datetime = SPLIT_DATE, reg_param: float = 0.01
+    features: DataFrame, split: dt.datetime = SPLIT_DATE, reg_param: float = 0.01, hashed_features: int = 1 << 16
 ) -> DataFrame:
     """(session_id, p_complete) for sessions starting on or after `split`, from a model
-    trained on sessions starting before it."""
-    feats = propensity_features(enriched).where(F.col("session_start").isNotNull())
-    train = feats.where(F.col("session_start") < F.lit(split))
-    score = feats.where(F.col("session_start") >= F.lit(split))
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    imputer = Imputer(inputCols=["temperature_c"], outputCols=["temperature_f"], strategy="mean")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["temperature_f", "temperature_missing"], outputCol="features"
+    trained on sessions starting before it.
+
+    features: stored propensity_features, as training goes over them repeatedly. Texts are hashed
+    into hashed_features columns, so no list of their values is needed; a missing temperature adds nothing
+    beyond its own flag.
+    """
+    hasher = FeatureHasher(
+        inputCols=[*CATEGORICAL, "temperature_c", "temperature_missing"], outputCol="features", numFeatures=hashed_features
     )
+    hashed = hasher.transform(features)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    model = Pipeline(stages=[*indexers, encoder, imputer, assembler, lr]).fit(train)
-    return model.transform(score).select(
+    model = lr.fit(hashed.where(F.col("session_start") < F.lit(split)))
+    return model.transform(hashed.where(F.col("session_start") >= F.lit(split))).select(
         "session_id", vector_to_array("probability")[1].alias("p_complete")
     )

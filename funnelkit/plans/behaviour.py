@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import model, paths, revenue, sketches, stats
 from funnelkit.operators.conversion import dropoff_by_platform
-from funnelkit.plans.inputs import Inputs
+from funnelkit.plans.inputs import Inputs, stored
 
 
 def funnel_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def weather_completion_correlation(spark: SparkSession, data_dir: str) -> DataFr
 
 def weather_completion_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return stats.weather_completion_regression(spark, revenue.daily_funnel_summary(i.valued_facts, i.weather))
+    daily = stored(revenue.daily_funnel_summary(i.valued_facts, i.weather), "daily_funnel_summary")
+    return stats.weather_completion_regression(spark, daily)
 
 
 def platform_conversion_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def step_dropoff_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.completion_propensity_model(Inputs(spark, data_dir).weathered)
+    features = stored(model.propensity_features(Inputs(spark, data_dir).weathered), "propensity_features")
+    return model.completion_propensity_model(features)
 
 
 def approx_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,9 @@ def session_revenue_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value and completion per delivery area."""
     inputs = Inputs(spark, data_dir)
     return revenue.session_revenue_by_area(inputs.cleaned, inputs.facts)
+
+
+def menu_dropoff_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items, categories and menu types in the cart go with customers leaving."""
+    i = Inputs(spark, data_dir)
+    return items.menu_dropoff_drivers(i.cleaned, i.items)

@@ -22,3 +22,8 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_customer_rate(Inputs(spark, data_dir).facts)
+
+
+def abandoned_session_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers who leave the funnel order within a day after all, and through which app."""
+    return customers.abandoned_session_recovery(Inputs(spark, data_dir).facts)

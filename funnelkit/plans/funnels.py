@@ -116,3 +116,8 @@ def platform_weekly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.platform_share_daily(Inputs(spark, data_dir).facts)
+
+
+def weekly_completion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed each week's completion rate: other sessions, or the same ones converting differently."""
+    return conversion.weekly_completion_drivers(Inputs(spark, data_dir).weathered)

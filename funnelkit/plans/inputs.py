@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators import cleaning, sessions
-from funnelkit.session import configure
+from funnelkit.session import configure, scratch_path
 from funnelkit.sources import tables
 
 SQL_DIR = Path(__file__).parent / "sql"
@@ -29,6 +29,13 @@ def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "cleaning_stages")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written once under the shared folder and read back, for jobs that go over it repeatedly."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Inputs:
     """The input tables of a data folder and the stages derived from them.
 
