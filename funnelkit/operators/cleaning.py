@@ -252,10 +252,11 @@ def session_quality(ordered: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) ->
 # ---------------------------------------------------------------- the whole job
 
 
-def _clean_ordinary(raw: DataFrame, steps: Sequence[str], on_invalid: str) -> DataFrame:
+def _clean_ordinary(raw: DataFrame, steps: Sequence[str], on_invalid: str, deduplicated: bool) -> DataFrame:
     # One hash partitioning by session_id serves the dedupe aggregate (its keys include
     # session_id), both ordering windows and the validity window: a single shuffle.
-    unique = dedupe_events(raw.repartition("session_id"))
+    spread = raw.repartition("session_id")
+    unique = spread if deduplicated else dedupe_events(spread)
     ordered = rank_by_window(with_funnel_step(standardize_timestamps(unique, on_invalid), steps))
     df = with_step_num(ordered, steps)
     mask = F.bit_or(step_bit(F.col("funnel_step_num"))).over(Window.partitionBy("session_id"))
@@ -266,8 +267,9 @@ def _clean_ordinary(raw: DataFrame, steps: Sequence[str], on_invalid: str) -> Da
     )
 
 
-def _clean_heavy(raw: DataFrame, steps: Sequence[str], on_invalid: str) -> DataFrame:
-    ordered = rank_by_chunks(with_funnel_step(standardize_timestamps(dedupe_events(raw), on_invalid), steps))
+def _clean_heavy(raw: DataFrame, steps: Sequence[str], on_invalid: str, deduplicated: bool) -> DataFrame:
+    unique = raw if deduplicated else dedupe_events(raw)
+    ordered = rank_by_chunks(with_funnel_step(standardize_timestamps(unique, on_invalid), steps))
     df = with_step_num(ordered, steps)
     valid = (
         step_masks(df.where(F.col("session_id").isNotNull()))
@@ -284,17 +286,19 @@ def clean_events(
     steps: Sequence[str] = DEFAULT_STEPS,
     on_invalid: str = "error",
     heavy_session_rows: int = HEAVY_SESSION_ROWS,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Raw log -> cleaned events: dedupe, standardise times, order and align, keep valid funnels.
 
     Equal to filter_valid_funnels(order_funnel_events(standardize_timestamps(
     dedupe_events(events)))), planned so that ordinary sessions need one shuffle.
+    deduplicated: events hold no repeated row, so that stage is left out.
     """
     raw = events.select(*LOG_COLUMNS)
     normal, heavy = split_by_size(raw, heavy_session_rows)
-    cleaned = _clean_ordinary(normal, steps, on_invalid)
+    cleaned = _clean_ordinary(normal, steps, on_invalid, deduplicated)
     if heavy is not None:
-        cleaned = cleaned.unionByName(_clean_heavy(heavy, steps, on_invalid))
+        cleaned = cleaned.unionByName(_clean_heavy(heavy, steps, on_invalid, deduplicated))
     return cleaned
 
 

@@ -35,9 +35,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def staging_path(target: str) -> str:
-    """A fresh folder beside target's parent for writing before an atomic move."""
+    """A fresh hidden folder beside target for writing before an atomic move."""
     parent, _, name = target.rstrip("/").rpartition("/")
-    return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
