@@ -252,7 +252,7 @@ def session_quality(ordered: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) ->
 # ---------------------------------------------------------------- the whole job
 
 
-def _clean_ordinary(raw: DataFrame, steps: Sequence[str], on_invalid: str, deduplicated: bool) -> DataFrame:
+def _clean_ordinary(raw: DataFrame, steps: Sequence[str], on_invalid: str, deduplicated: bool = False) -> DataFrame:
     # One hash partitioning by session_id serves the dedupe aggregate (its keys include
     # session_id), both ordering windows and the validity window: a single shuffle.
     spread = raw.repartition("session_id")
@@ -267,7 +267,7 @@ def _clean_ordinary(raw: DataFrame, steps: Sequence[str], on_invalid: str, dedup
     )
 
 
-def _clean_heavy(raw: DataFrame, steps: Sequence[str], on_invalid: str, deduplicated: bool) -> DataFrame:
+def _clean_heavy(raw: DataFrame, steps: Sequence[str], on_invalid: str, deduplicated: bool = False) -> DataFrame:
     unique = raw if deduplicated else dedupe_events(raw)
     ordered = rank_by_chunks(with_funnel_step(standardize_timestamps(unique, on_invalid), steps))
     df = with_step_num(ordered, steps)
