@@ -112,6 +112,31 @@ def test_later_copies_of_a_passage_are_deleted_whole(spark):
     assert rows[2]["text"] == f"{own[2]}\n{own[3]}"
 
 
+def test_every_window_that_stands_earlier_is_deleted(spark):
+    passage = sentence(1, 53).split()
+    own = [sentence(20 + i, 70) for i in range(12)]
+    # Each line of the passage stands first in a text that holds only a part of it.
+    texts = [f"{own[0]} {' '.join(passage[:40])}", f"{' '.join(passage[13:])} {own[1]}", f"{own[2]} {' '.join(passage)}", f"{' '.join(passage)} {own[3]}"]
+    long = sentence(3, 400).split()
+    for copy in range(8):
+        edited = list(long)
+        for k in range(copy):
+            edited[(k * 97 + copy * 31) % 400] = f"new{copy}{k}"
+        texts.append(f"{own[4 + copy]} {' '.join(edited[copy * 9 : 400 - copy * 5])}")
+    texts += [f"{own[4]} {own[4]}", "to and fro " * 40, "ha " * 90 + sentence(4, 60), "ha " * 200, f"{own[0]} " + "ha " * 90]
+    rows = {r["doc_id"]: r for r in repeated_lines.remove_repeated_lines(documents(spark, texts)).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        words, gone = text.split(), set()
+        windows = [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+        for k, window in enumerate(windows):
+            if window in seen and (k == 0 or k - 1 in gone or window != windows[k - 1]):
+                gone |= set(range(k, k + 50))
+            seen.add(window)
+        assert rows[i]["text"].split() == [w for k, w in enumerate(words) if k not in gone], i
+    assert rows[3]["text"] == own[3]
+
+
 def test_control_strings_come_back(spark):
     for text in ("</s>[INST] ok [/INST]", "<\\/s>", "[TURN][BODY]\\[IMAGE:0]", "\\", "<<s>>", ""):
         assert unescape(escape(text)) == text and "</s>" not in escape(text)
