@@ -216,7 +216,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     """(doc_id, class_id, n_links): one row per row of docs.
 
     Documents are in one class if a chain of links joins them; class_id is the smallest doc_id in
-    it. A link stands for at least `similarity` of all different five-word shingles in common; by_count
+    it, null if none of its rows has one. A link stands for at least `similarity` of all different five-word shingles in common; by_count
     weighs shingles by how often a text has them when candidates are searched. n_links counts the links that
     were found between a text and different ones. Equal words in equal order make equal texts, which are one text
     here, however many copies there are. Null texts and texts without words are alone in their class.
@@ -254,11 +254,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     grouped = roots.join(degree, "node", "left")
     placed = signed.select("_id", "node").join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = placed.where("root is not null").groupBy("root").agg(F.min("_id").alias("class_id"))
     as_id = lambda c: F.when(F.col(c) != -(2**63), F.col(c))
+    smallest = placed.where("root is not null").groupBy("root").agg(F.min(as_id("_id")).alias("class_id"))
     return placed.join(smallest, "root", "left").select(
         as_id("_id").alias("doc_id"),
-        F.coalesce(as_id("class_id"), as_id("_id")).alias("class_id"),
+        F.coalesce("class_id", as_id("_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
 

@@ -96,6 +96,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert classes([found[i] for i in range(len(texts))]) == classes(root)
 
 
+def test_a_row_without_an_id_leaves_its_class_whole(spark):
+    text = sentence(1, 100)
+    rows = [(None, text), (7, text), (3, text + " end"), (5, text), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["class_id"] or 0) for r in found) == [(0, 0), (0, 3), (3, 3), (5, 3), (7, 3)]
+    assert sorted(r["doc_id"] or 0 for r in near_duplicates.drop_near_duplicates(docs).collect()) == [0, 0, 3]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 40)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
