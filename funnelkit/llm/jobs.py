@@ -69,7 +69,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The near-duplicate class of every document, and its number of links to different texts."""
+    """The near-duplicate class of every document, and the number of links by which its text joined the class."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
 
 

@@ -217,8 +217,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
 
     Documents are in one class if a chain of links joins them; class_id is the smallest doc_id in
     it, null if none of its rows has one. A link stands for at least `similarity` of all different five-word shingles in common; by_count
-    weighs shingles by how often a text has them when candidates are searched. n_links counts the links that
-    were found between a text and different ones. Equal words in equal order make equal texts, which are one text
+    weighs shingles by how often a text has them when candidates are searched. n_links counts the links
+    that were used to join a text to its class; texts already in one class are not compared, so it may have more near copies. Equal words in equal order make equal texts, which are one text
     here, however many copies there are. Null texts and texts without words are alone in their class.
 
     The text of a band's bucket that shares most buckets is its center. Every text is compared with the greatest of its
