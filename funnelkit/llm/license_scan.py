@@ -56,7 +56,9 @@ TEMPLATES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("proprietary", "All rights reserved."),
 ]
-CUE = r"(?i)licen[cs]e|rights\s+reserved|permission\s+(is|to)\b|redistribution|public\s+domain"
+# Comment marks may stand between the words of a wrapped notice.
+CUE = r"(?i)licen[cs]e|rights\W+reserved|permission\W+(is|to)\b|redistribution|public\W+domain"
+BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
 AROUND = 500  # characters looked at on either side of a cue, within its paragraph
 CONFIRMED = 5  # templates that are compared word by word, after ranking
 MAX_DIFFERENT = 0.1  # share of a template's words that may be missing or added
@@ -86,9 +88,11 @@ class LicenseScanner:
         """Stretches of text around the cues; those that meet are one."""
         begin = end = -1
         for cue in re.finditer(CUE, text):
-            a = max(text.rfind("\n", 0, cue.start()) + 1, cue.start() - AROUND)
-            line_end = text.find("\n", cue.end())
-            b = min(line_end if line_end >= 0 else len(text), cue.end() + AROUND)
+            a, b = max(0, cue.start() - AROUND), min(len(text), cue.end() + AROUND)
+            for blank in BLANK_LINE.finditer(text, a, cue.start()):
+                a = blank.end()
+            blank = BLANK_LINE.search(text, cue.end(), b)
+            b = blank.start() if blank else b
             if a <= end:
                 end = max(end, b)
                 continue

@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -196,6 +197,15 @@ def test_notices_are_found_with_their_differences(spark):
     assert [[n["license"] for n in rows[i]] for i in range(5)] == [["MIT"], ["CC-BY-NC-4.0"], ["Apache-2.0"], [], []]
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_wrapped_notices_are_found(mark):
+    scanner = license_scan.LicenseScanner(license_scan.TEMPLATES)
+    for name, template in license_scan.TEMPLATES:
+        lines = textwrap.wrap(template, 75 if len(template) > 75 else 15, initial_indent=mark, subsequent_indent=mark)
+        text = f"{sentence(1, 30)}\n\n" + "\n".join(lines) + f"\n\n{sentence(2, 30)}"
+        assert [n["license"] for n in scanner.scan(text)] == [name], template
+
+
 def test_trees_tell_equal_texts_and_locate_edits(spark):
     before = documents(spark, ["a\nb\n\nc\nd", "same", None])
     after = documents(spark, ["a\nb\n\nc\nD", "same", ""])
