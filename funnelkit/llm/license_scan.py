@@ -1,13 +1,14 @@
 """Find license notices by conditional compression against known wordings.
 
 A block of text that needs far fewer bytes once a template is given as a raw zstandard dictionary
-repeats that template's wording. Templates are ranked by how much they shrink a block, and the best ones are confirmed
-by their exact differences in words.
+repeats that template's wording. Every place where a template may stand is confirmed by its exact differences in words;
+where several fit equally well, the one that shrinks the block most is reported.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -60,7 +61,6 @@ TEMPLATES = [
 CUE = r"(?i)licen[cs]e|rights\W+reserved|permission\W+(is|to)\b|redistribution|public\W+domain"
 BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
 AROUND = 500  # characters looked at on either side of a cue, within its paragraph
-CONFIRMED = 5  # templates that are compared word by word, after ranking
 MAX_DIFFERENT = 0.1  # share of a template's words that may be missing or added
 
 NOTICES = "array<struct<license:string, start:int, end:int, reduction:double, differences:array<string>>>"
@@ -102,21 +102,37 @@ class LicenseScanner:
         if end >= 0:
             yield begin, end
 
-    def differences(self, template: list[str], block: list[tuple[str, int, int]]) -> tuple[list[str], int, int]:
-        """Words missing (-) and added (+) where the template fits best, and the span of the fit."""
+    def placements(self, template: list[str], block: list[tuple[str, int, int]]) -> Iterator[tuple[list[str], int, int]]:
+        """Every place where the template fits: words missing (-) and added (+), and the span."""
         found = [w for w, _, _ in block]
-        fit = [m for m in SequenceMatcher(None, template, found, autojunk=False).get_matching_blocks() if m.size]
-        if not fit:
-            return [f"-{w}" for w in template], 0, 0
-        # The fit is where the template's longest common stretch lies.
-        core = max(fit, key=lambda m: m.size)
-        low, high = core.b - core.a - len(template) // 4 - 1, core.b - core.a + len(template) + len(template) // 4 + 1
-        fit = [m for m in fit if low <= m.b and m.b + m.size <= high]
-        kept = {i for m in fit for i in range(m.a, m.a + m.size)}
-        matched = {i for m in fit for i in range(m.b, m.b + m.size)}
-        a, b = fit[0].b, fit[-1].b + fit[-1].size
-        changes = [f"-{w}" for i, w in enumerate(template) if i not in kept] + [f"+{found[i]}" for i in range(a, b) if i not in matched]
-        return changes, block[a][1], block[b - 1][2]
+        allowed = int(MAX_DIFFERENT * len(template))
+        if (Counter(template) - Counter(found)).total() > allowed:
+            return
+        # So many differences leave one stretch of at least this length whole.
+        least = -(-(len(template) - allowed) // (allowed + 1))
+        whole = SequenceMatcher(None, template, found, autojunk=False)
+        slack = len(template) // 4 + 1
+        open_parts = [(0, len(found))]
+        while open_parts:
+            begin, end = open_parts.pop()
+            if end - begin < len(template) - allowed:
+                continue
+            core = whole.find_longest_match(0, len(template), begin, end)
+            if core.size < least:
+                continue
+            low = max(begin, core.b - core.a - slack)
+            near = found[low : min(end, core.b - core.a + len(template) + slack)]
+            fit = [m for m in SequenceMatcher(None, template, near, autojunk=False).get_matching_blocks() if m.size]
+            kept = {i for m in fit for i in range(m.a, m.a + m.size)}
+            matched = {i for m in fit for i in range(m.b, m.b + m.size)}
+            a, b = fit[0].b, fit[-1].b + fit[-1].size
+            changes = [f"-{w}" for i, w in enumerate(template) if i not in kept] + [f"+{near[i]}" for i in range(a, b) if i not in matched]
+            if len(changes) <= allowed:
+                a, b = low + a, low + b
+                yield changes, block[a][1], block[b - 1][2]
+            else:
+                a, b = core.b, core.b + core.size
+            open_parts += [(begin, a), (b, end)]
 
     def scan(self, text: str | None) -> list[dict]:
         """The notices of one text, each with its license, span, size reduction and differences in words."""
@@ -125,13 +141,11 @@ class LicenseScanner:
             block = text[begin:end]
             raw = block.lower().encode()
             alone = len(self.plain.compress(raw))
-            ranked = sorted(((1 - len(c.compress(raw)) / alone, -k) for k, (_, _, c) in enumerate(self.templates)), reverse=True)
             words = _words(block)
             confirmed = []
-            for reduction, k in ranked[:CONFIRMED]:
-                name, template, _ = self.templates[-k]
-                changes, a, b = self.differences(template, words)
-                if len(changes) <= MAX_DIFFERENT * len(template):
+            for name, template, compressor in self.templates:
+                reduction = 1 - len(compressor.compress(raw)) / alone
+                for changes, a, b in self.placements(template, words):
                     confirmed.append((len(changes), -reduction, name, begin + a, begin + b, changes))
             taken: list[tuple[int, int]] = []
             for _, reduction, name, a, b, changes in sorted(confirmed):

@@ -206,6 +206,17 @@ def test_wrapped_notices_are_found(mark):
         assert [n["license"] for n in scanner.scan(text)] == [name], template
 
 
+def test_all_notices_of_a_block_are_found():
+    scanner = license_scan.LicenseScanner(license_scan.TEMPLATES)
+    templates = [t for t in license_scan.TEMPLATES if t[1] != "Licensed under the Apache License, Version 2.0."]
+    for seed in range(5):
+        listed = random.Random(seed).sample(templates * 2, 2 * len(templates))
+        text = " ".join(f"{sentence(100 * seed + i, 6)} {template}" for i, (_, template) in enumerate(listed))
+        notices = scanner.scan(text)
+        assert [n["license"] for n in notices] == [name for name, _ in listed]
+        assert all(n["differences"] == [] for n in notices)
+
+
 def test_trees_tell_equal_texts_and_locate_edits(spark):
     before = documents(spark, ["a\nb\n\nc\nd", "same", None])
     after = documents(spark, ["a\nb\n\nc\nD", "same", ""])
