@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_WORDS = 4
+PIECE_WORDS = 4  # on average
 SAMPLE = 64
 _ROOT = 64  # hex digits
 
@@ -30,12 +30,14 @@ def root(tree: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The root, and below it a sample of the finest branches: the SAMPLE smallest hashes of the text's pieces.
+    """The tree's root, and beside it a sample of the text: the SAMPLE smallest hashes of its pieces.
 
-    A piece is up to PIECE_WORDS words of one paragraph, counted from its start. A null text is
-    an empty one. The string's length is bounded, however long the text.
+    A piece ends after each word whose hash is a multiple of PIECE_WORDS, so pieces fall into step again after
+    an inserted word. A null text is an empty one. The string's length is bounded, however long the text.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"(?:[^\s]+[^\S\n]*){{1,{PIECE_WORDS}}}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), F.lit(0))
+    ended = F.transform(words, lambda w: F.concat(w, F.when(F.xxhash64(w) % PIECE_WORDS == 0, "\n").otherwise(" ")))
+    pieces = F.regexp_extract_all(F.array_join(ended, ""), F.lit(r"[^\n]+"), F.lit(0))
     hashes = F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p).bitwiseAND(F.lit(0xFFFFFFFF))))
     sample = F.transform(F.slice(F.sort_array(hashes), 1, SAMPLE), lambda h: F.lpad(F.lower(F.hex(h)), 8, "0"))
     return F.concat_ws(":", root(section_tree(text)), F.array_join(sample, ""))

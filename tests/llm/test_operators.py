@@ -226,3 +226,9 @@ def test_trees_tell_equal_texts_and_locate_edits(spark):
     a, b, c = (merkle.fingerprint(F.col(x)) for x in "abc")
     near, far, same = texts.select(merkle.likeness(a, b), merkle.likeness(a, c), merkle.likeness(a, a)).first()
     assert same == 1.0 and near > 0.5 and far < 0.1
+
+
+def test_a_word_put_in_front_leaves_texts_alike(spark):
+    text = sentence(1, 200)
+    a, b = (merkle.fingerprint(F.col(x)) for x in "ab")
+    assert spark.createDataFrame([(text, f"new {text}")], "a string, b string").select(merkle.likeness(a, b)).first()[0] > 0.9
