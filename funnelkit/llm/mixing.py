@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelkit.llm.columns import beside_own_columns
+
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_WORDS = 4_000_000  # so many words are put in order by one task
@@ -93,7 +95,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), seed: int
     full = sources["target"].to_numpy() >= MAX_REPEATS * sources["size"].to_numpy()
     quota = np.where(full, most, 0)
     rest = sources["target"].to_numpy()[~full]
-    quota[~full] = apportion(rest, round(rest.sum() / BLOCK_WORDS), most[~full])
+    quota[~full] = apportion(rest, max(round(rest.sum() / BLOCK_WORDS), int(rest.sum() > 0)), most[~full])
     plan = spark.createDataFrame(
         [
             (s, int(n), float(t), int(q), max(1, -(-int(n) // SHARD_WORDS)))
@@ -158,8 +160,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), see
     """The mixed documents themselves, with the columns of docs: a row for every time one is taken.
 
     The few documents at the edge of a quota are cut after the last word taken; an n_chars
-    column follows the text. Documents without words are kept once.
+    column follows the text. Documents without words are kept once. Other columns of docs stay as they are.
     """
+    return beside_own_columns(docs, ("doc_id", "text", "source", "n_chars"), lambda d: _mixed_documents(d, weights, seed))
+
+
+def _mixed_documents(docs: DataFrame, weights: tuple[float, ...], seed: int) -> DataFrame:
     mixed = mix_sources(docs, weights, seed)
     whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
     part = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0).cast("int")

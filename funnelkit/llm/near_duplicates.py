@@ -155,7 +155,7 @@ def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, N_COORDINATES) for k in (2, 3))
-                yield batch.select(["node", "center"]).filter(pa.array(_agreement(a, b) >= LIKELY - (SIMILARITY - similarity)))
+                yield batch.select(["node", "center"]).filter(pa.array(_agreement(a, b) >= LIKELY))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,9 +173,11 @@ def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity
     return _beside(pairs, sets.join(broadcast_if_small(wanted), "node", "left_semi"), "shingles").mapInArrow(exact, "node long, center long")
 
 
-def _apart(pairs: DataFrame, homes: DataFrame) -> DataFrame:
-    """The pairs (node, center) whose texts are not known to be in one class; homes has node and home."""
-    return _beside(pairs, homes, "home").where("a <> b").select("node", "center")
+def _merged(homes: DataFrame, links: DataFrame) -> DataFrame:
+    """homes (node, home) after the links (node, center) have joined their classes; home is the smallest text of the class."""
+    across = _beside(links, homes, "home").select(F.col("a").alias("node"), F.col("b").alias("center"))
+    joined = connected_components(_ordered(across)).withColumnRenamed("node", "home")
+    return homes.join(joined, "home", "left").select("node", F.coalesce("root", "home").alias("home")).checkpoint()
 
 
 def _compared_in_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -222,9 +224,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     here, however many copies there are. Null texts and texts without words are alone in their class.
 
     The text of a band's bucket that shares most buckets is its center. Every text is compared with the greatest of its
-    centers, then with those of its centers that are not in its class yet. Buckets that still hold several classes are
-    compared whole, in blocks, between texts of different classes.
+    centers; in buckets that then hold several classes, the texts that are not in the center's class are compared with it.
+    Buckets that still hold several classes are compared whole, in blocks, between texts of different classes.
+    similarity must be SIMILARITY or more: the number of bands is chosen for it.
     """
+    if not SIMILARITY <= similarity <= 1:
+        raise ValueError(f"similarity must lie between {SIMILARITY} and 1")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id"), "text")
     signed = _signed(docs, by_count).checkpoint()
     texts = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("_id", "bands", "signature")).alias("one"))
@@ -237,20 +242,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     sets = _sets_of(docs, known).checkpoint()
     members = members.select("band", "node").join(known.select("node", "shared"), "node")
     centers = members.groupBy("band").agg(F.max(F.struct("shared", "node")).alias("center"))
-    around = members.join(centers, "band").where("node <> center.node").groupBy("node", "center").agg(F.lit(1)).select("node", "center").checkpoint()
-    greatest = around.groupBy("node").agg(F.max("center").alias("center")).select("node", "center.node")
-    tied = _linked(greatest.toDF("node", "center"), signatures, sets, similarity).checkpoint()
-    homes = known.select("node").join(tied, "node", "left").select("node", F.coalesce("center", "node").alias("home"))
-    others = _apart(around.select("node", F.col("center.node").alias("center")), homes)
-    links = _ordered(tied.unionAll(_linked(others, signatures, sets, similarity))).checkpoint()
-    roots = connected_components(links)
-    homes = known.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("home")).checkpoint()
+    greatest = members.join(centers, "band").where("node <> center.node").groupBy("node").agg(F.max("center").alias("center"))
+    tied = _linked(greatest.select("node", F.col("center.node").alias("center")), signatures, sets, similarity).checkpoint()
+    homes = _merged(known.select("node", F.col("node").alias("home")), tied)
+    # Only buckets that still hold several classes go on, and only texts that are not in their center's class.
+    housed = members.join(homes, "node")
+    mixed = housed.groupBy("band").agg(F.max(F.struct("shared", "node", "home")).alias("center"), F.min("home").alias("x"), F.max("home").alias("y"))
+    apart = housed.join(mixed.where("x <> y").select("band", "center"), "band").where("home <> center.home")
+    more = _linked(apart.select("node", F.col("center.node").alias("center")).distinct(), signatures, sets, similarity).checkpoint()
+    homes = _merged(homes, more)
     across = _compared_in_blocks(members.select("band", "node").join(homes, "node"), signatures).distinct()
     across = _linked(across, signatures, sets, similarity).checkpoint()
-    joined = _beside(across, homes, "home").select(F.col("a").alias("node"), F.col("b").alias("center"))
-    joined = connected_components(_ordered(joined)).withColumnRenamed("node", "home")
-    roots = homes.join(joined, "home", "left").select("node", F.coalesce("root", "home").alias("root"))
-    links = links.unionAll(_ordered(across))
+    roots = _merged(homes, across).withColumnRenamed("home", "root")
+    links = _ordered(tied.unionAll(more).unionAll(across))
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     grouped = roots.join(degree, "node", "left")
     placed = signed.select("_id", "node").join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
