@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelkit.llm.columns import beside_own_columns
 from funnelkit.llm.jobs import piece_model
 from funnelkit.llm.mixing import mixed_documents
 from funnelkit.llm.near_duplicates import drop_near_duplicates
@@ -20,12 +21,13 @@ from funnelkit.session import scratch_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity tagger, learned from the labels, scores below 0.5."""
     tagger = learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(docs, tagger).where("score < 0.5").select(*docs.columns)
+    return beside_own_columns(docs, ("doc_id", "text"), lambda d: score_toxicity(d, tagger).where("score < 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that stand earlier in the corpus; those with nothing else left go."""
-    return remove_repeated_lines(docs).where("removed_words = 0 or text rlike '[^ \\\\t-\\\\r]'").select(*docs.columns)
+    left = "removed_words = 0 or text is null or text rlike '[^ \\\\t-\\\\r]'"
+    return beside_own_columns(docs, ("doc_id", "text", "n_chars"), lambda d: remove_repeated_lines(d).where(left))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
