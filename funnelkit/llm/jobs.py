@@ -1,6 +1,6 @@
 """Runnable jobs over a data folder: job(spark, data_dir) -> DataFrame, one per operator.
 
-data_dir holds documents.parquet, labels.parquet and embeddings.parquet. The tokenizer folder is
+data_dir holds documents.parquet, labels.parquet, embeddings.parquet and benchmark.parquet. The tokenizer folder is
 taken from the environment variable TOKENIZER_DIR.
 """
 
@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm import license_scan, mixing, near_duplicates, permutation_search, repeated_lines, sentence_pieces, token_counts, toxicity
+from funnelkit.llm import lexical_search, license_scan, mixing, near_duplicates, permutation_search, quality, repeated_lines, sentence_pieces, token_counts, toxicity
 
 CONTEXT_TOKENS = 4096
+GOOD_ENOUGH = 0.3
 
 
 def piece_model() -> str:
@@ -76,3 +77,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that stand earlier in the corpus."""
     return repeated_lines.remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from labelled documents that are not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality.learn_quality(docs, _table(spark, data_dir, "labels").where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
