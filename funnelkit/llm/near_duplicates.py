@@ -24,9 +24,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # texts of similarity 0.8 share a band with probability 0.99995
 N_COORDINATES = BANDS * ROWS
-BLOCK_TEXTS = 2000
+BLOCK_TEXTS, BLOCK_BYTES = 2000, 32 << 20  # of a bucket's texts and their shingles that a task takes at a time, twice
 LIKELY = 0.62  # share of equal coordinates below which texts of similarity 0.8 lie once in a million times
-LIKELY_IN_BLOCKS = 0.7  # the same among the rest, where pairs are many: 3 in a thousand
 FIRST_STRIP = 1 / 64  # darts are drawn in strips of time: [0, 1/64), [1/64, 1/32), [1/32, 1/16), ...
 
 
@@ -180,30 +179,42 @@ def _merged(homes: DataFrame, links: DataFrame) -> DataFrame:
     return homes.join(joined, "home", "left").select("node", F.coalesce("root", "home").alias("home")).checkpoint()
 
 
-def _compared_in_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Likely pairs of each bucket's texts with different homes. A task compares two blocks of BLOCK_TEXTS texts by signature.
+def _linked_in_blocks(members: DataFrame, signatures: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The linked pairs (node, center) among each bucket's texts with different homes. A task compares two blocks of a bucket.
 
-    members has band, node and home; buckets whose texts all have one home need no comparison, nor do those of two
-    texts, one of which was the other's center.
+    members has band, number (of the band), node and home; buckets whose texts all have one home need no comparison, nor do those
+    of two texts, one of which was the other's center. Two texts that share several buckets are compared in the first.
     """
-    mixed = members.groupBy("band").agg(F.count("*").alias("n"), F.min("home").alias("x"), F.max("home").alias("y")).where("n > 2 and x <> y")
-    sizes = mixed.select("band", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    placed = members.join(sizes, "band").join(signatures, "node")
+    sizes = sets.select("node", F.octet_length("shingles").alias("bytes"))
+    mixed = members.join(sizes, "node").groupBy("band").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.min("home").alias("x"), F.max("home").alias("y"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int")
+    placed = members.join(mixed.where("n > 2 and x <> y").select("band", blocks.alias("blocks")), "band").checkpoint()
+    wanted = broadcast_if_small(placed.select("node").distinct())
+    placed = placed.join(signatures, "node").join(sets.join(wanted, "node", "left_semi"), "node")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = placed.withColumn("own", own).withColumn("other", other)
     placed = placed.withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
 
     def compare(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
-        nodes = texts["node"].to_numpy()
+        nodes, number = texts["node"].to_numpy(), texts["number"].iloc[0]
         signature = np.frombuffer(b"".join(texts["signature"]), np.uint8).reshape(-1, N_COORDINATES)
+        shingles = [np.frombuffer(x, np.uint64) for x in texts["shingles"]]
         first, home = texts["own"].to_numpy() == key[1], texts["home"].to_numpy()
         found = [np.zeros((2, 0), np.int64)]
         for i in np.flatnonzero(first):
             others = np.flatnonzero(~first) if key[1] != key[2] else np.arange(i + 1, len(nodes))
             others = others[home[others] != home[i]]
-            near = others[_agreement(signature[others], signature[i]) >= LIKELY_IN_BLOCKS]
-            found.append(np.stack([nodes[near], np.full(len(near), nodes[i])]))
+            others = others[_agreement(signature[others], signature[i]) >= LIKELY]
+            together = (signature[others] == signature[i]).reshape(-1, BANDS, ROWS).all(2)
+            others = others[together.argmax(1) == number]
+            if len(others):
+                sizes = np.array([len(shingles[j]) for j in others])
+                theirs = np.concatenate([shingles[j] for j in others])
+                at = np.minimum(np.searchsorted(shingles[i], theirs), len(shingles[i]) - 1)
+                shared = np.add.reduceat((shingles[i][at] == theirs).astype(np.int64), np.cumsum(sizes) - sizes)
+                near = others[shared >= similarity * (len(shingles[i]) + sizes - shared)]
+                found.append(np.stack([nodes[near], np.full(len(near), nodes[i])]))
         node, center = np.concatenate(found, 1)
         return pd.DataFrame({"node": node, "center": center})
 
@@ -233,14 +244,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id"), "text")
     signed = _signed(docs, by_count).checkpoint()
     texts = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("_id", "bands", "signature")).alias("one"))
-    members = texts.select("node", F.explode("one.bands").alias("band"))
+    members = texts.select("node", F.posexplode("one.bands").alias("number", "band"))
     crowded = members.groupBy("band").count().where("count > 1")
     members = members.join(crowded, "band").checkpoint()
     shared = members.groupBy("node").agg(F.sum("count").alias("shared"))
     known = texts.join(shared, "node").select("node", "one._id", "one.signature", "shared").checkpoint()
     signatures = known.select("node", "signature")
     sets = _sets_of(docs, known).checkpoint()
-    members = members.select("band", "node").join(known.select("node", "shared"), "node")
+    members = members.select("band", "number", "node").join(known.select("node", "shared"), "node")
     centers = members.groupBy("band").agg(F.max(F.struct("shared", "node")).alias("center"))
     greatest = members.join(centers, "band").where("node <> center.node").groupBy("node").agg(F.max("center").alias("center"))
     tied = _linked(greatest.select("node", F.col("center.node").alias("center")), signatures, sets, similarity).checkpoint()
@@ -251,8 +262,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     apart = housed.join(mixed.where("x <> y").select("band", "center"), "band").where("home <> center.home")
     more = _linked(apart.select("node", F.col("center.node").alias("center")).distinct(), signatures, sets, similarity).checkpoint()
     homes = _merged(homes, more)
-    across = _compared_in_blocks(members.select("band", "node").join(homes, "node"), signatures).distinct()
-    across = _linked(across, signatures, sets, similarity).checkpoint()
+    across = _linked_in_blocks(members.drop("shared").join(homes, "node"), signatures, sets, similarity).checkpoint()
     roots = _merged(homes, across).withColumnRenamed("home", "root")
     links = _ordered(tied.unionAll(more).unionAll(across))
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
