@@ -8,11 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.operators import cleaning, conversion, items, revenue, sessions, stats
+from funnelkit.operators import arrivals, cleaning, conversion, items, revenue, sessions, stats
 from funnelkit.plans.inputs import Inputs
 from funnelkit.session import scratch_path
 from funnelkit.sources import tables
 from funnelkit.sources.sinks import read_snapshot, write_snapshot
+from funnelkit.sources import session_tables
 from funnelkit.sources.session_tables import SessionTable, merge_sessions
 
 DASHBOARD_TABLES = (
@@ -117,3 +118,27 @@ def merge_late_events(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     table.create(cleaning.clean_events(before))
     merge_sessions(table, events, after)
     return table.read().select(*cleaning.CLEANED_COLUMNS)
+
+
+def late_row_session_impact(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Per day of arrival from cutoff on, how many cleaned sessions the day's rows add or change."""
+    return arrivals.late_row_session_impact(Inputs(spark, data_dir).events, cutoff)
+
+
+# ------------------------------------------------------------------------ erasure
+
+
+def erase_customers(spark: SparkSession, data_dir: str, users: list[str] | None = None) -> DataFrame:
+    """Store the deduplicated log and the cleaned events, erase accounts from both, and return the cleaned events.
+
+    users: exact user_ids; by default all those of the old account scheme, which end in -legacy-acct.
+    """
+    events = Inputs(spark, data_dir).events
+    root = scratch_path(spark, "erase_customers")
+    unique, cleaned = SessionTable(spark, f"{root}/events_unique"), SessionTable(spark, f"{root}/events_cleaned")
+    unique.create(cleaning.dedupe_events(events))
+    cleaned.create(cleaning.clean_events(unique.read(), deduplicated=True))
+    legacy = events.select("user_id").where(F.col("user_id").endswith("-legacy-acct")).distinct()
+    named = legacy if users is None else spark.createDataFrame([(u,) for u in users], "user_id string")
+    session_tables.erase_customers(unique, cleaned, named)
+    return cleaned.read().select(*cleaning.CLEANED_COLUMNS)
