@@ -23,14 +23,14 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Whole-text, case-sensitive shapes (\d is an ASCII digit in Java regex, \s white space).
+# Whole-text, case-sensitive shapes (\d is an ASCII digit, (?U:\s) any white space).
 CANONICAL_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"
 ISO_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 UPPER_RE = r"^\d{1,2}:\d{2}[AP]M, [A-Za-z]+ \d{1,2}(st|nd|rd|th) \d{4}\z"
-LOWER_RE = r"^\d{1,2}:\d{2}\s*[ap]m,\s*[A-Za-z]+\s+\d{1,2}(st|nd|rd|th)\s+\d{4}\z"
+LOWER_RE = r"^\d{1,2}:\d{2}(?U:\s)*[ap]m,(?U:\s)*[A-Za-z]+(?U:\s)+\d{1,2}(st|nd|rd|th)(?U:\s)+\d{4}\z"
 
 # Field extraction for both 12-hour shapes (only applied to texts already classified).
-TWELVE_HOUR_FIELDS_RE = r"^(\d{1,2}):(\d{2})\s*([APap])[Mm],\s*([A-Za-z]+)\s+(\d{1,2})(?:st|nd|rd|th)\s+(\d{4})\z"
+TWELVE_HOUR_FIELDS_RE = r"^(\d{1,2}):(\d{2})(?U:\s)*([APap])[Mm],(?U:\s)*([A-Za-z]+)(?U:\s)+(\d{1,2})(?:st|nd|rd|th)(?U:\s)+(\d{4})\z"
 
 # English month names, matched case-insensitively.
 MONTH_NAMES = (

@@ -113,14 +113,22 @@ def split_sessions(df: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFram
     return df.join(heavy, cond, "left_anti"), df.join(heavy, cond, "left_semi")
 
 
-def split_by_size(df: DataFrame, heavy_session_rows: int = HEAVY_SESSION_ROWS) -> tuple[DataFrame, DataFrame | None]:
+def stored_heavy_sessions(events: DataFrame, min_rows: int = HEAVY_SESSION_ROWS) -> DataFrame:
+    """The list of heavy_sessions, stored, so that jobs over the same log can share it."""
+    checkpoint_root(events.sparkSession)
+    return heavy_sessions(events, min_rows).checkpoint()
+
+
+def split_by_size(
+    df: DataFrame, heavy_session_rows: int = HEAVY_SESSION_ROWS, heavy: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """(ordinary rows, heavy rows or None when no session is heavy).
 
     The heavy list is stored first, so a log without heavy sessions gets a plan with no
-    heavy route at all, and Spark knows the list's size when it plans the joins.
+    heavy route at all, and Spark knows the list's size when it plans the joins. Pass the
+    raw log's list as heavy where df is derived from it: otherwise df is worked out once more to count it.
     """
-    checkpoint_root(df.sparkSession)
-    heavy = heavy_sessions(df, heavy_session_rows).checkpoint()
+    heavy = stored_heavy_sessions(df, heavy_session_rows) if heavy is None else heavy
     return (df, None) if heavy.isEmpty() else split_sessions(df, heavy)
 
 
@@ -187,6 +195,7 @@ def order_funnel_events(
     steps: Sequence[str] = DEFAULT_STEPS,
     sort: bool = False,
     heavy_session_rows: int = HEAVY_SESSION_ROWS,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Numbers each session's events in funnel order and aligns their times.
 
@@ -195,9 +204,10 @@ def order_funnel_events(
     timestamp_std, user_id, item_id, event_type, platform, device, area, order_value,
     ascending, nulls last. funnel_row_num is the 1-based position;
     timestamp_funnel_aligned is the running maximum of timestamp_std in that order.
+    heavy: the heavy sessions, if they are known (see split_by_size).
     """
     df = with_funnel_step(standardized, steps)
-    normal, heavy = split_by_size(df, heavy_session_rows)
+    normal, heavy = split_by_size(df, heavy_session_rows, heavy)
     out = rank_by_window(normal)
     if heavy is not None:
         out = out.unionByName(rank_by_chunks(heavy))
@@ -287,6 +297,7 @@ def clean_events(
     on_invalid: str = "error",
     heavy_session_rows: int = HEAVY_SESSION_ROWS,
     deduplicated: bool = False,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Raw log -> cleaned events: dedupe, standardise times, order and align, keep valid funnels.
 
@@ -295,7 +306,7 @@ def clean_events(
     deduplicated: events hold no repeated row, so that stage is left out.
     """
     raw = events.select(*LOG_COLUMNS)
-    normal, heavy = split_by_size(raw, heavy_session_rows)
+    normal, heavy = split_by_size(raw, heavy_session_rows, heavy)
     cleaned = _clean_ordinary(normal, steps, on_invalid, deduplicated)
     if heavy is not None:
         cleaned = cleaned.unionByName(_clean_heavy(heavy, steps, on_invalid, deduplicated))
@@ -316,4 +327,5 @@ __all__ = [
     "split_by_size",
     "split_sessions",
     "standardize_timestamps",
+    "stored_heavy_sessions",
 ]

@@ -142,15 +142,17 @@ def abandoned_session_recovery(facts: DataFrame, window_seconds: int = 24 * 3600
     )
     own = F.floor(F.col("_at") / F.lit(window_seconds))
     slices = F.when(F.col("completed"), F.array(own, own - 1)).otherwise(F.array(own))
+    # Latest sessions first: the running minimum is the next order, found in one pass over a busy account's slice.
     later = (
         Window.partitionBy("user_id", F.when(F.col("user_id").isNull(), F.col("session_id")), "_slice")
-        .orderBy("_at")
-        .rangeBetween(0, window_seconds)
+        .orderBy(F.desc("_at"))
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    order = F.min(F.when(F.col("completed"), F.struct("_at", "session_id", "platform"))).over(later)
+    following = F.min(F.when(F.col("completed"), F.struct("_at", "session_id", "platform"))).over(later)
     abandoned = (
         started.withColumn("_slice", F.explode(slices))
-        .withColumn("_order", order)
+        .withColumn("_order", following)
+        .withColumn("_order", F.when(F.col("_order._at") - F.col("_at") <= window_seconds, F.col("_order")))
         .where(~F.col("completed"))
         .groupBy("platform", F.col("max_step").alias("last_step"), F.col("_order.platform").alias("order_platform"))
         .agg(F.count(F.lit(1)).alias("sessions"))

@@ -23,6 +23,7 @@ def previous_in_session(
     minute: str = "timestamp_std",
     seq: str = "funnel_row_num",
     heavy_session_rows: int = HEAVY_SESSION_ROWS,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Adds _previous: `value` of the preceding row of the session, in recorded order
     (minute ascending with nulls last, then seq), null for a session's first row.
@@ -33,7 +34,7 @@ def previous_in_session(
     session's previous chunk, found by a window over the chunk table (bounded by the
     session's span in minutes). seq must be unique within a session.
     """
-    normal, heavy = split_by_size(df, heavy_session_rows)
+    normal, heavy = split_by_size(df, heavy_session_rows, heavy)
     w = Window.partitionBy("session_id").orderBy(F.col(minute).asc_nulls_last(), F.col(seq).asc())
     ordinary = normal.withColumn("_previous", F.lag(value).over(w))
     if heavy is None:
@@ -66,7 +67,7 @@ def recorded_last(df: DataFrame, value: str, minute: str = "timestamp_std", seq:
     return df.groupBy("session_id").agg(F.max_by(value, key).alias("_last"))
 
 
-def funnel_path_counts(cleaned: DataFrame, facts: DataFrame) -> DataFrame:
+def funnel_path_counts(cleaned: DataFrame, facts: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Distinct recorded-time paths (repeats of one event type collapsed), how many
     sessions follow each and how many of those completed.
 
@@ -74,7 +75,7 @@ def funnel_path_counts(cleaned: DataFrame, facts: DataFrame) -> DataFrame:
     session is the path itself, not the session's rows.
     """
     rows = cleaned.select("session_id", "event_type", "timestamp_std", "funnel_row_num")
-    changes = previous_in_session(rows, "event_type").where(
+    changes = previous_in_session(rows, "event_type", heavy=heavy).where(
         F.col("_previous").isNull() | (F.col("_previous") != F.col("event_type"))
     )
     paths = changes.groupBy("session_id").agg(
@@ -103,12 +104,12 @@ def funnel_path_counts(cleaned: DataFrame, facts: DataFrame) -> DataFrame:
 START, CONVERTED, EXIT = "start", "converted", "exit"
 
 
-def markov_moves(cleaned: DataFrame, facts: DataFrame) -> DataFrame:
+def markov_moves(cleaned: DataFrame, facts: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """(from_state, to_state, moves) over all sessions' recorded paths of known steps."""
     known = cleaned.where(F.col("funnel_step_num").isNotNull()).select(
         "session_id", "event_type", "timestamp_std", "funnel_row_num"
     )
-    moves = previous_in_session(known, "event_type").select(
+    moves = previous_in_session(known, "event_type", heavy=heavy).select(
         F.coalesce(F.col("_previous"), F.lit(START)).alias("from_state"), F.col("event_type").alias("to_state")
     )
     ends = (
@@ -148,14 +149,14 @@ def absorption_probability(states: list[str], moves: dict[tuple[str, str], int],
     return {s: float(p[index[s]]) for s in transient}
 
 
-def funnel_markov_completion(spark: SparkSession, cleaned: DataFrame, facts: DataFrame) -> DataFrame:
+def funnel_markov_completion(spark: SparkSession, cleaned: DataFrame, facts: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Per visited step: visits, probability of ending in an order, and removal effect.
 
     The move counts are aggregated on the cluster; the resulting matrix has one row
     per state (the funnel's event types plus start, converted and exit), so the
     absorbing-chain solve runs on the driver over that bounded matrix.
     """
-    counts = markov_moves(cleaned, facts).collect()
+    counts = markov_moves(cleaned, facts, heavy).collect()
     visits = (
         cleaned.where(F.col("funnel_step_num").isNotNull())
         .groupBy(F.col("event_type").alias("state"))

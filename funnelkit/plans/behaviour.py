@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import model, paths, revenue, sketches, stats
+from funnelkit.operators import estimates, periods, model, paths, revenue, sketches, stats
 from funnelkit.operators.conversion import dropoff_by_platform
 from funnelkit.plans.inputs import Inputs, stored
 
 
 def funnel_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return paths.funnel_path_counts(i.cleaned, i.facts)
+    return paths.funnel_path_counts(i.cleaned, i.facts, i.heavy)
 
 
 def funnel_markov_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return paths.funnel_markov_completion(spark, i.cleaned, i.facts)
+    return paths.funnel_markov_completion(spark, i.cleaned, i.facts, i.heavy)
 
 
 def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,30 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.sample_sessions(Inputs(spark, data_dir).cleaned)
+
+
+def shared_customers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate customers per day, week and month on each pair of platforms, from stored daily summaries."""
+    i = Inputs(spark, data_dir)
+    return sketches.shared_customers(stored(sketches.daily_customer_sketches(i.events, i.fees), "daily_customers"), i.fees)
+
+
+def completion_rate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods between which each platform's daily completion rate truly changed, and which of them are lulls."""
+    return periods.completion_rate_periods(Inputs(spark, data_dir).facts)
+
+
+def next_step_waiting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers take from each step to the next, counting those who left until they were last seen."""
+    i = Inputs(spark, data_dir)
+    return estimates.next_step_waiting_curve(i.cleaned, i.facts)
+
+
+def weather_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weather condition's effect on completion, apart from the hours and weekdays it fell on."""
+    return estimates.weather_effect_adjusted(Inputs(spark, data_dir).weathered)
+
+
+def completion_confidence_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% range for each published completion rate."""
+    return estimates.completion_confidence_ranges(Inputs(spark, data_dir).weathered)

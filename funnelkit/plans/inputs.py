@@ -39,7 +39,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 class Inputs:
     """The input tables of a data folder and the stages derived from them.
 
-    Every attribute is a lazy DataFrame; nothing runs until a job acts on it.
+    Every attribute is a lazy DataFrame; nothing runs until a job acts on it, but for the short list of heavy sessions.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -62,6 +62,11 @@ class Inputs:
     def fees(self) -> DataFrame:
         return tables.platform_fees(self.spark, self.data_dir)
 
+    @cached_property
+    def heavy(self) -> DataFrame:
+        """The log's heavy sessions, found once from its session_id column."""
+        return cleaning.stored_heavy_sessions(self.events)
+
     @cached_property
     def unique(self) -> DataFrame:
         return cleaning.dedupe_events(self.events)
@@ -72,11 +77,11 @@ class Inputs:
 
     @cached_property
     def ordered(self) -> DataFrame:
-        return cleaning.order_funnel_events(self.standardized)
+        return cleaning.order_funnel_events(self.standardized, heavy=self.heavy)
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return cleaning.clean_events(self.events)
+        return cleaning.clean_events(self.events, heavy=self.heavy)
 
     @cached_property
     def facts(self) -> DataFrame:

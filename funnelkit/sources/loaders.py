@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from funnelkit.functions.rates import numeric_bound
 from funnelkit.schemas import LOG_COLUMNS, TABLE_RULES, TABLE_SCHEMAS, TableRules
-from funnelkit.sources.sinks import write_snapshot
+from funnelkit.sources.sinks import CSV_READ_OPTIONS, write_snapshot
 
 
 @dataclass
@@ -127,6 +127,49 @@ def load_order_events(
     return LoadResult(accepted, rejected, report)
 
 
+MALFORMED = "malformed"
+PASSED = "passed"
+
+
+def read_delivered_log(spark: SparkSession, source: str) -> DataFrame:
+    """The nine-column CSV log, typed, with `record`, the text of a malformed record, whose other columns are null.
+
+    source is a file or a folder of files. Each file's header names the nine columns, in the order of the first file's; one that lacks a column stops the
+    load. A record is malformed if it has not nine fields, or an item_id or order_value that is no number. Quoted line
+    breaks belong to their field, so a file is read by one task: deliver large logs as many files.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    names = reader.csv(source).columns
+    if sorted(names) != sorted(LOG_COLUMNS):
+        raise ValueError(f"the header must name the columns {', '.join(LOG_COLUMNS)}; it names {', '.join(names)}")
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "_broken"]])
+    rows = reader.schema(schema).option("enforceSchema", "false").option("columnNameOfCorruptRecord", "_broken").csv(source)
+    types = {f.name: f.dataType for f in TABLE_SCHEMAS["order_events"]} | {"order_value": T.DecimalType(38, 2)}
+    typed = {n: F.col(n) if types[n] == T.StringType() else F.col(n).try_cast(types[n]) for n in LOG_COLUMNS}
+    unread = [F.col(n).isNotNull() & typed[n].isNull() for n in ("item_id", "order_value")]
+    record = F.when(F.col("_broken").isNotNull(), F.col("_broken")).when(unread[0] | unread[1], F.to_csv(F.struct(*names)))
+    rows = rows.withColumn("record", record)
+    return rows.select(*[F.when(F.col("record").isNull(), typed[n]).alias(n) for n in LOG_COLUMNS], "record")
+
+
+def load_order_events_csv(spark: SparkSession, source: str, target: str) -> LoadResult:
+    """Load the delivered CSV log into target in one pass, partitioned by outcome: passed, malformed, or the first rule that a record breaks.
+
+    target is a snapshot: an existing one is never overwritten. Every record lands in exactly one partition. Passing rows have
+    order_value as decimal(8,2); quarantined ones keep their values as CSV text in `record`.
+    """
+    rows = read_delivered_log(spark, source)
+    outcome = F.when(F.col("record").isNotNull(), F.lit(MALFORMED)).otherwise(F.coalesce(event_reason(), F.lit(PASSED)))
+    checked = rows.withColumn("outcome", outcome)
+    text = F.when((F.col("outcome") != PASSED) & F.col("record").isNull(), F.to_csv(F.struct(*LOG_COLUMNS))).otherwise(F.col("record"))
+    checked = checked.withColumns({"record": text, "order_value": F.col("order_value").try_cast("decimal(8,2)")})
+    write_snapshot(checked, target, partition_by=("outcome",))
+    stored = spark.read.schema(checked.schema).parquet(target)
+    accepted = stored.where(F.col("outcome") == PASSED).select(*LOG_COLUMNS)
+    rejected = stored.where(F.col("outcome") != PASSED).select(F.col("outcome").alias("reason"), "record")
+    return LoadResult(accepted, rejected, stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def dimension_reason(df: DataFrame, rules: TableRules) -> Column:
     """First broken rule of a dimension row: nulls, lengths, numeric ranges, then key."""
     expr = None

@@ -44,3 +44,13 @@ def test_session_facts_is_a_partial_aggregate(spark, sf_small):
     plan = _plan(sessions.session_facts(cleaned))
     assert re.search(r"partial_min_by|partial_min", plan) or "ObjectHashAggregate" in plan or "SortAggregate" in plan
     assert "Window" in plan
+
+
+def test_the_log_is_deduplicated_once(spark, sf_small, monkeypatch):
+    counted = []
+    plain = cleaning.heavy_sessions
+    monkeypatch.setattr(cleaning, "heavy_sessions", lambda events, *a: counted.append(_read_schemas(_plan(plain(events, *a)))) or plain(events, *a))
+    for job in (audits.audit_invalid_funnels, audits.cleaning_report, behaviour.funnel_path_counts):
+        counted.clear()
+        job(spark, sf_small)
+        assert counted == [["session_id:string"]]

@@ -15,6 +15,7 @@ CASES = [
     ("2:30pm, January 2nd 2026", "order_complete", "2026-01-02 14:30", "lower"),
     ("2:30 pm,January 2nd 2026", "order_complete", "2026-01-02 14:30", "lower"),
     ("11:05  am,   May   22nd 2026", "order_complete", "2026-05-22 11:05", "lower"),
+    ("2:30\u00a0pm,\u2003January\u00a02nd 2026", "order_complete", "2026-01-02 14:30", "lower"),
     ("2:30pm, January 2nd 2026", "menu_view", None, "unparsed"),
     ("2:21 PM, January 1st 2026", "menu_view", None, "unparsed"),
     ("2:22PM, January 1st, 2026", "menu_view", None, "unparsed"),
