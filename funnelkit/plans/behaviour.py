@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import estimates, periods, model, paths, revenue, sketches, stats
+from funnelkit.operators import estimates, findings, periods, model, paths, revenue, sketches, stats
 from funnelkit.operators.conversion import dropoff_by_platform
 from funnelkit.plans.inputs import Inputs, stored
 
@@ -85,3 +85,14 @@ def weather_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 def completion_confidence_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% range for each published completion rate."""
     return estimates.completion_confidence_ranges(Inputs(spark, data_dir).weathered)
+
+
+def funnel_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive summary: each topic's weakest value, its worst step and the orders that it costs."""
+    i = Inputs(spark, data_dir)
+    return findings.funnel_findings(i.cleaned, i.weathered, i.items, i.fees)
+
+
+def dropoff_step_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sequences of actions come before customers leave at each step."""
+    return findings.dropoff_step_sequences(Inputs(spark, data_dir).cleaned)
