@@ -40,15 +40,11 @@ def visits(batches: Iterable[pd.DataFrame], silence: int) -> list[tuple]:
     """
     found: list[tuple] = []
     for rows in batches:
-        rows = rows[rows["received"].notna()].sort_values("received", kind="stable")
-        number = (rows["received"].diff() > silence).cumsum()
-        for _, visit in rows.groupby(number):
-            kinds = set(visit["event_type"])
-            items = visit.loc[(visit["event_type"] == "item_added") & visit["item_id"].notna(), "item_id"]
-            step = max((STEPS_WITH_CART.get(k, 0) for k in kinds), default=0)
-            users = visit["user_id"].dropna()
-            began, ended = int(visit["received"].iloc[0]), int(visit["received"].iloc[-1])
-            found.append((began, ended, users.min() if len(users) else None, step, ORDERED in kinds, sorted({int(i) for i in items}), False))
+        values = zip(*(rows[c].tolist() for c in ("received", "user_id", "event_type", "item_id")))
+        for received, user, kind, item in values:
+            if not pd.isna(received):
+                items = [int(item)] if kind == "item_added" and not pd.isna(item) else []
+                found.append((int(received), int(received), user, STEPS_WITH_CART.get(kind, 0), kind == ORDERED, items, False))
         found.sort(key=lambda v: v[0])
         joined = found[:1]
         for visit in found[1:]:
