@@ -8,6 +8,7 @@ import random
 import textwrap
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -166,21 +167,46 @@ def test_attachments_become_numbered_placeholders(spark):
     assert [(a["uri"], a["tokens"]) for a in row["attachments"]] == [("a.png", 4), ("b.wav", 25)]
 
 
-def test_search_finds_the_nearest(spark):
-    points = np.random.default_rng(3).normal(size=(600, 16))
-    points[5] = points[4]
-    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(700, None), (701, [0.0] * 16), (702, [float("nan")] * 16)]
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = permutation_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10).toPandas()
+def recall(points: np.ndarray, found) -> float:
     hits = 0
     for q, near in found.groupby("query_id"):
         distance = np.sqrt(((points - points[q]) ** 2).sum(1))
         distance[q] = np.inf
-        hits += len(set(np.argsort(distance)[:10]) & set(near["vec_id"]))
-    assert len(found) == 300 and hits >= 270
+        hits += len(set(np.argsort(distance, kind="stable")[:10]) & set(near["vec_id"]))
+    return hits / len(found)
+
+
+def test_search_finds_the_nearest(spark):
+    points = np.random.default_rng(3).normal(size=(600, 16))
+    points[5] = points[4]
+    odd = [(700, None), (701, [0.0] * 16), (702, [float("nan")] * 16), (703, [1.0, 2.0]), (720, [1.0]), (4, points[4].tolist())]
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)] + odd, "vec_id long, embedding array<double>")
+    found = permutation_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10).toPandas()
+    assert len(found) == 300 and recall(points, found) >= 0.9
+    few = permutation_search.nearest_neighbours(vectors.where("vec_id < 4"), vectors.where("vec_id = 0"), 10).collect()
+    assert sorted(r["vec_id"] for r in few) == [1, 2, 3]
     assert permutation_search.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_search_reads_few_files_and_measures_few_vectors(monkeypatch):
+    noise = np.random.default_rng(5)
+    points = noise.normal(size=(100, 24))[noise.integers(0, 100, 60_000)] + 0.25 * noise.normal(size=(60_000, 24))
+    pivots = points[: permutation_search.N_PIVOTS]
+    order = permutation_search.pivot_order(points, pivots)
+    posted = np.bincount(order[:, 0], minlength=len(pivots))
+    asked = pd.DataFrame({"id": range(0, 60_000, 1500), "vector": list(points[::1500])})
+    asked["files"] = permutation_search.files_to_read(posted, 10, 0.2)(asked["vector"], pivots)
+    monkeypatch.setattr(permutation_search, "MEASURED_LEAST", 11)
+    found = []
+    for number in range(len(pivots)):
+        readers, ids = asked[[number in f for f in asked["files"]]], np.flatnonzero(order[:, 0] == number)
+        if len(readers):
+            found.append(permutation_search.nearest_in_file(readers, pd.DataFrame({"id": ids, "vector": list(points[ids])}), pivots, 10))
+    found = pd.concat(found).sort_values(["score", "vec_id"]).groupby("query_id").head(10)
+    read = np.mean([posted[f].sum() for f in asked["files"]]) / len(points)
+    assert read < 0.25 and recall(points, found) >= 0.9
+
+
 def test_toxic_words_are_tagged_and_scored(spark):
     clean = [sentence(i, 60) for i in range(300)]
     rude = [t.replace(" ", " blockhead ", 1 + i % 3) for i, t in enumerate(clean[:100])]
