@@ -72,20 +72,25 @@ def nearest_in_file(queries: pd.DataFrame, file: pd.DataFrame, pivots: np.ndarra
     """The k nearest vectors of one file to each query, by footrule first and then exactly."""
     file = file.sort_values("id")
     ids, vectors = file["id"].to_numpy(), np.stack(file["vector"])
-    places = pivot_places(pivot_order(vectors, pivots))
+    # One row per pivot: the sum over pivots then runs along whole rows. It is at most N_PIVOTS squared / 2.
+    places = np.ascontiguousarray(pivot_places(pivot_order(vectors, pivots)).T)
     wanted = np.stack(queries["vector"])
-    asked = pivot_places(pivot_order(wanted, pivots))
+    asked = pivot_places(pivot_order(wanted, pivots)).T
     measured = min(len(ids), max(MEASURED_LEAST, int(np.ceil(MEASURED_SHARE * len(ids))), k + 1))
-    found = []
+    apart = np.empty_like(places)
+    rows, scores, lengths = [], [], []
     for q, query_id in enumerate(queries["id"]):
-        footrule = np.abs(places - asked[q]).sum(1, dtype=np.int64)
+        np.abs(np.subtract(places, asked[:, q : q + 1], out=apart), out=apart)
+        footrule = apart.sum(0, dtype=np.uint16).astype(np.int64)
         # Ties go to the smaller id, which comes first.
         best = np.argpartition(footrule * len(ids) + np.arange(len(ids)), measured - 1)[:measured]
         best = best[ids[best] != query_id]
         distance = np.sqrt(((vectors[best] - wanted[q]) ** 2).sum(1))
         top = np.lexsort((ids[best], distance))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best][top], "score": distance[top]}))
-    return pd.concat(found)
+        rows.append(best[top])
+        scores.append(distance[top])
+        lengths.append(len(top))
+    return pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy(), lengths), "vec_id": ids[np.concatenate(rows)], "score": np.concatenate(scores)})
 
 
 def nearest_neighbours(
