@@ -1,8 +1,10 @@
 """Document fingerprints from a Merkle tree over paragraphs and sections.
 
-Lines are paragraphs, blank lines end sections. A paragraph's node is the hash of its text, a section's
-that of its paragraphs' nodes, the root that of the sections'. Equal roots mean equal texts; between two trees,
-branches that differ lead to the edits. All of it is built from Spark's own functions.
+Lines are paragraphs, blank lines end sections. A paragraph is cut into leaves of a few words, after words chosen
+by their hash, so that leaves fall into step again after an inserted word. A leaf's node is the hash of its text,
+every other node that of its children's nodes. Equal roots mean equal texts; between two trees, branches that differ
+lead to the edits, and the share of leaves in common tells how alike the texts are. All of it is built from Spark's
+own functions.
 """
 
 from __future__ import annotations
@@ -10,41 +12,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_WORDS = 4  # on average
+LEAF_WORDS = 4  # on average
 SAMPLE = 64
 _ROOT = 64  # hex digits
+_CUT = "\0|"  # cannot stand in a text whose zero characters are followed by a dot
+
+
+def _parent(nodes: Column) -> Column:
+    return F.sha2(F.array_join(nodes, ""), 256)
+
+
+def paragraph_leaves(paragraph: Column) -> Column:
+    """array<string>: the nodes of a paragraph's leaves, which together hold all of its characters."""
+    words = F.regexp_extract_all(F.replace(paragraph, F.lit("\0"), F.lit("\0.")), F.lit(r"\S+\s*|\s+"), F.lit(0))
+    ended = F.transform(words, lambda w: F.when(F.xxhash64(w) % LEAF_WORDS == 0, F.concat(w, F.lit(_CUT))).otherwise(w))
+    return F.transform(F.split(F.array_join(ended, ""), r"\x00\|"), lambda leaf: F.sha2(leaf, 256))
 
 
 def section_tree(text: Column) -> Column:
-    """array<struct<node, paragraphs: array<string>>>: the sections in order, with their paragraphs' nodes."""
+    """array<struct<node, paragraphs: array<struct<node, leaves: array<string>>>>>: the sections in order."""
+
+    def paragraph(line: Column) -> Column:
+        return F.transform(F.array(paragraph_leaves(line)), lambda leaves: F.struct(_parent(leaves).alias("node"), leaves.alias("leaves")))[0]
 
     def section(part: Column) -> Column:
-        paragraphs = F.transform(F.split(part, "\n"), lambda p: F.sha2(p, 256))
-        return F.struct(F.sha2(F.array_join(paragraphs, ""), 256).alias("node"), paragraphs.alias("paragraphs"))
+        paragraphs = F.array(F.transform(F.split(part, "\n"), paragraph))
+        return F.transform(paragraphs, lambda p: F.struct(_parent(p["node"]).alias("node"), p.alias("paragraphs")))[0]
 
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), section)
 
 
 def root(tree: Column) -> Column:
-    return F.sha2(F.array_join(F.transform(tree, lambda s: s["node"]), ""), 256)
+    return _parent(tree["node"])
 
 
 def fingerprint(text: Column) -> Column:
-    """The tree's root, and beside it a sample of the text: the SAMPLE smallest hashes of its pieces.
+    """The tree's root, and beside it the SAMPLE smallest of its leaves' nodes, shortened to 8 hex digits.
 
-    A piece ends after each word whose hash is a multiple of PIECE_WORDS, so pieces fall into step again after
-    an inserted word. A null text is an empty one. The string's length is bounded, however long the text.
+    A null text is an empty one. The string's length is bounded, however long the text.
     """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), F.lit(0))
-    ended = F.transform(words, lambda w: F.concat(w, F.when(F.xxhash64(w) % PIECE_WORDS == 0, "\n").otherwise(" ")))
-    pieces = F.regexp_extract_all(F.array_join(ended, ""), F.lit(r"[^\n]+"), F.lit(0))
-    hashes = F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p).bitwiseAND(F.lit(0xFFFFFFFF))))
-    sample = F.transform(F.slice(F.sort_array(hashes), 1, SAMPLE), lambda h: F.lpad(F.lower(F.hex(h)), 8, "0"))
-    return F.concat_ws(":", root(section_tree(text)), F.array_join(sample, ""))
+
+    def digest(tree: Column) -> Column:
+        leaves = F.flatten(F.transform(tree, lambda s: F.flatten(s["paragraphs"]["leaves"])))
+        leaves = F.array_remove(leaves, F.sha2(F.lit(""), 256))
+        sample = F.slice(F.sort_array(F.array_distinct(F.transform(leaves, lambda h: F.substring(h, 1, 8)))), 1, SAMPLE)
+        return F.concat_ws(":", root(tree), F.array_join(sample, ""))
+
+    # The array of one tree gives it a name, so that it is computed once.
+    return F.transform(F.array(section_tree(text)), digest)[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of pieces that two fingerprinted texts have in common, 0 to 1; 1 for equal roots only."""
+    """Estimated share of leaves that two fingerprinted texts' trees have in common, 0 to 1; 1 for equal roots only."""
     sample = lambda f: F.regexp_extract_all(F.substring(f, _ROOT + 2, 8 * SAMPLE), F.lit("[0-9a-f]{8}"), F.lit(0))
     both = F.slice(F.array_sort(F.array_union(sample(a), sample(b))), 1, SAMPLE)
     shared = F.size(F.array_intersect(F.array_intersect(sample(a), sample(b)), both))
@@ -63,7 +82,8 @@ def changed_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:
     Only sections whose nodes differ are opened. A document or paragraph that one side lacks counts
     as changed. Each side has one row per doc_id; rows without one are left out.
     """
-    tree = lambda docs, name: docs.where("doc_id is not null").select("doc_id", section_tree(F.col("text")).alias(name))
+    nodes = lambda text: F.transform(section_tree(text), lambda s: F.struct(s["node"].alias("node"), s["paragraphs"]["node"].alias("paragraphs")))
+    tree = lambda docs, name: docs.where("doc_id is not null").select("doc_id", nodes(F.col("text")).alias(name))
     both = tree(before, "old").join(tree(after, "new"), "doc_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
     longest = lambda a, b: F.greatest(F.coalesce(F.size(a), F.lit(0)), F.coalesce(F.size(b), F.lit(0)), F.lit(1))
     sections = both.select("doc_id", "old", "new", F.explode(F.sequence(F.lit(0), longest(F.col("old"), F.col("new")) - 1)).alias("section"))

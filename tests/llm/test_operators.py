@@ -254,6 +254,21 @@ def test_trees_tell_equal_texts_and_locate_edits(spark):
     assert same == 1.0 and near > 0.5 and far < 0.1
 
 
+def test_roots_differ_for_all_different_texts_and_likeness_is_near_the_exact_share(spark):
+    odd = ["", " ", "\n", "\n\n", "a", "a ", " a", "a\n", "a\0", "a\0|", "a\0.", "a\0.|", "\0", "\0.", "|", "a b", "a  b", "a\tb", "a\u00a0b"]
+    # Words that end a leaf, with and without the characters that mark it.
+    odd += [f"w{i}{end}" for i in range(40) for end in ("", " ", "\0|", " \0|", " \0.|", " x", " \0|x")]
+    marks = spark.createDataFrame([(t,) for t in odd], "text string").select(merkle.fingerprint(F.col("text")).alias("f"))
+    assert len({r["f"][:64] for r in marks.collect()}) == len(odd)
+    words = sentence(1, 2000).split()
+    pairs = [(" ".join(words[:1200]), " ".join(words[k : k + 1200])) for k in range(0, 900, 100)]
+    texts = spark.createDataFrame(pairs, "a string, b string")
+    leaves = [merkle.paragraph_leaves(F.col(x)).alias(f"{x}_leaves") for x in "ab"]
+    for row in texts.select(merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))).alias("found"), *leaves).collect():
+        a, b = set(row["a_leaves"]), set(row["b_leaves"])
+        assert abs(row["found"] - 2 * len(a & b) / (len(a) + len(b))) < 0.2
+
+
 def test_a_word_put_in_front_leaves_texts_alike(spark):
     text = sentence(1, 200)
     a, b = (merkle.fingerprint(F.col(x)) for x in "ab")
