@@ -1,8 +1,9 @@
 """Find license notices by conditional compression against known wordings.
 
 A block of text that needs far fewer bytes once a template is given as a raw zstandard dictionary
-repeats that template's wording. Every place where a template may stand is confirmed by its exact differences in words;
-where several fit equally well, the one that shrinks the block most is reported.
+repeats that template's wording. Templates are ranked by the bytes they save; the first one whose exact differences in
+words confirm it marks a notice. The notice alone is then ranked in the same way, since near wordings such as those of the
+GNU licenses differ by a word, and the block without it is ranked again until nothing is confirmed.
 """
 
 from __future__ import annotations
@@ -39,6 +40,34 @@ TEMPLATES = [
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
     ),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions",
+    ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -74,6 +103,9 @@ class LicenseScanner:
     """Compressors for every template, made once per task."""
 
     def __init__(self, templates: list[tuple[str, str]]):
+        # Long blocks are ranked in tiles, whose overlap holds any notice, also one with comment marks.
+        self.overlap = 2 * max(len(text) for _, text in templates)
+        self.tile = 3 * self.overlap
         self.plain = zstandard.ZstdCompressor(level=9, write_content_size=False)
         self.templates = [
             (name, [w for w, _, _ in _words(text)], zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=self._raw(text)))
@@ -134,24 +166,54 @@ class LicenseScanner:
                 a, b = core.b, core.b + core.size
             open_parts += [(begin, a), (b, end)]
 
+    def ranked(self, block: str) -> list[tuple[float, str, list[str]]]:
+        """Templates with the share of bytes that they save on the block, most first.
+
+        None is left out: in very repetitive text even a notice that is there saves next to nothing.
+        """
+        raw = block.lower().encode(errors="replace")
+        alone = len(self.plain.compress(raw))
+        saved = [(1 - len(compressor.compress(raw)) / alone, name, template) for name, template, compressor in self.templates]
+        return sorted(saved, key=lambda r: -r[0])
+
+    def first_confirmed(self, block: str) -> tuple[str, int, int, float, list[str]] | None:
+        """The highest ranked template that stands in the block: license, span, reduction and differences."""
+        words = _words(block)
+        for reduction, name, template in self.ranked(block):
+            fits = list(self.placements(template, words))
+            if fits:
+                changes, a, b = min(fits, key=lambda f: (len(f[0]), f[1]))
+                return name, a, b, reduction, changes
+        return None
+
     def scan(self, text: str | None) -> list[dict]:
         """The notices of one text, each with its license, span, size reduction and differences in words."""
+        text = text or ""
         notices = []
-        for begin, end in self.blocks(text or ""):
-            block = text[begin:end]
-            raw = block.lower().encode()
-            alone = len(self.plain.compress(raw))
-            words = _words(block)
-            confirmed = []
-            for name, template, compressor in self.templates:
-                reduction = 1 - len(compressor.compress(raw)) / alone
-                for changes, a, b in self.placements(template, words):
-                    confirmed.append((len(changes), -reduction, name, begin + a, begin + b, changes))
-            taken: list[tuple[int, int]] = []
-            for _, reduction, name, a, b, changes in sorted(confirmed):
-                if all(b <= x or a >= y for x, y in taken):
-                    taken.append((a, b))
-                    notices.append({"license": name, "start": a, "end": b, "reduction": -reduction, "differences": changes})
+        for begin, end in self.blocks(text):
+            done = begin  # notices that start before this place are found
+            for start in range(begin, max(begin + 1, end - self.overlap), self.tile - self.overlap):
+                stop = min(end, start + self.tile)
+                # Notices that start in the overlap are left to the next tile, which holds them whole.
+                last = stop if stop == end else stop - self.overlap
+                parts = [(max(start, done), stop)]
+                while parts:
+                    a, b = parts.pop()
+                    found = self.first_confirmed(text[a:b]) if a < last else None
+                    if not found:
+                        continue
+                    name, x, y, reduction, changes = found
+                    x, y = a + x, a + y
+                    # Without the text around it, the wording that fits best saves most.
+                    alone = self.first_confirmed(text[x:y])
+                    if alone:
+                        name, from_x, to_x, reduction, changes = alone
+                        x, y = x + from_x, x + to_x
+                    if x < last:
+                        notices.append({"license": name, "start": x, "end": y, "reduction": reduction, "differences": changes})
+                        done = max(done, y)
+                        parts.append((y, b))
+                    parts.append((a, x))
         return sorted(notices, key=lambda n: n["start"])
 
 

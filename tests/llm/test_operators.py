@@ -243,6 +243,23 @@ def test_all_notices_of_a_block_are_found():
         assert all(n["differences"] == [] for n in notices)
 
 
+def test_the_ranking_tells_near_wordings_apart():
+    scanner = license_scan.LicenseScanner(license_scan.TEMPLATES)
+    near = [t for t in license_scan.TEMPLATES if t[0] in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0") and len(t[1]) > 100]
+    text = "\n\n".join(f"{sentence(i, 20)} {template}" for i, (_, template) in enumerate(near))
+    assert [n["license"] for n in scanner.scan(text)] == [name for name, _ in near]
+    scanner.templates.sort(key=lambda t: t[0] != "AGPL-3.0")
+    assert [n["license"] for n in scanner.scan(text)] == [name for name, _ in near]
+    scanner.ranked = lambda block: [(0.0, name, template) for name, template, _ in scanner.templates]
+    assert [n["license"] for n in scanner.scan(text)] != [name for name, _ in near]
+
+
+def test_a_notice_in_repetitive_text_is_found():
+    scanner = license_scan.LicenseScanner(license_scan.TEMPLATES)
+    text = "to and fro " * 60 + "\nReleased under the MIT License."
+    assert [n["license"] for n in scanner.scan(text)] == ["MIT"]
+
+
 def test_trees_tell_equal_texts_and_locate_edits(spark):
     before = documents(spark, ["a\nb\n\nc\nd", "same", None])
     after = documents(spark, ["a\nb\n\nc\nD", "same", ""])
