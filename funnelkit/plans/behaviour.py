@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import estimates, findings, periods, model, paths, revenue, sketches, stats
+from funnelkit.operators import estimates, findings, forecast, periods, model, paths, revenue, sketches, stats
 from funnelkit.operators.conversion import dropoff_by_platform
 from funnelkit.plans.inputs import Inputs, stored
 
@@ -96,3 +98,9 @@ def funnel_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropoff_step_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sequences of actions come before customers leave at each step."""
     return findings.dropoff_step_sequences(Inputs(spark, data_dir).cleaned)
+
+
+def forecast_hourly_orders(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2026, 6, 1), days: int = 30) -> DataFrame:
+    """The orders that each platform is expected to bring in every hour of the days from start on."""
+    i = Inputs(spark, data_dir)
+    return forecast.forecast_hourly_orders(i.facts, i.weather, i.fees, start, days)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.operators import arrivals, cleaning, conversion, items, revenue, sessions, stats
-from funnelkit.plans.inputs import Inputs
+from funnelkit.operators import anonymous, arrivals, cleaning, conversion, items, revenue, sessions, stats
+from funnelkit.plans.inputs import Inputs, stored
 from funnelkit.session import scratch_path
 from funnelkit.sources import tables
 from funnelkit.sources.sinks import read_snapshot, write_snapshot
@@ -102,6 +103,19 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, data_dir, scratch_path(spark, "publish_dashboard_tables"))
 
 
+def publish_anonymous_funnel(spark: SparkSession, data_dir: str, min_customers: int = 5) -> DataFrame:
+    """Funnel counts that anyone may see: groups as fine as possible, none of fewer than min_customers customers.
+
+    The groups are stored as the snapshot anonymous_funnel under a fresh folder and read back; the number of sessions
+    that no group could hold is exposed as the one-row view anonymous_funnel_withheld (withheld_sessions).
+    """
+    *levels, withheld = anonymous.anonymous_groups(Inputs(spark, data_dir).facts, min_customers, stored)
+    path = f"{scratch_path(spark, 'publish_anonymous_funnel')}/anonymous_funnel"
+    write_snapshot(reduce(DataFrame.unionByName, levels), path)
+    withheld.createOrReplaceTempView("anonymous_funnel_withheld")
+    return read_snapshot(spark, path)
+
+
 # ----------------------------------------------------------------- late-row merge
 
 DEFAULT_CUTOFF = dt.datetime(2026, 4, 1)
