@@ -1,100 +1,94 @@
 """Reminders for customers who left a filled cart and went silent, while events stream in.
 
-A session's rows form visits: runs of rows with no pause longer than `silence`. When a visit's pause is over, a reminder
-is due if the session has reviewed its cart or tried to pay by then and never ordered. Only a session's first reminder is
-sent. Spark keeps one small state per session with a timer on the log's own clock, received_at, and the file sink writes each
-reminder once, so batches and restarts change nothing.
+A session goes silent when none of its rows arrives for longer than `silence`. A reminder is due then if the session has
+reviewed its cart or tried to pay and never ordered. Only a session's first reminder is sent. Each batch joins its rows to what
+is known of their sessions, in one pass of windows over each session, and stores the sessions anew beside the stream's progress.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from funnelkit.sources.storage import child_names, is_committed, path_exists, remove
+from funnelkit.streaming.jobs import run_batches, write_batch_once
 
 SILENCE = dt.timedelta(minutes=60)
-STEPS_WITH_CART = {"cart_review": 3, "payment_attempt": 4}
-ORDERED = "order_complete"
 REMINDER = "session_id string, user_id string, due_at timestamp_ntz, last_step int, items array<int>"
-# One visit or several joined ones: when it began and ended, and what the session had done by then. closed: nothing more can come.
-STATE = "began long, ended long, user_id string, last_step int, ordered boolean, items array<int>, closed boolean"
-OPEN_NOTHING = (None, None, None, 0, False, [], False)
-
-
-def _join(a: tuple, b: tuple) -> tuple:
-    """Two parts of a session as one: a is the earlier visit, or one that b continues."""
-    users = [u for u in (a[2], b[2]) if u is not None]
-    items = sorted({*a[5], *b[5]})
-    return min(a[0], b[0]), max(a[1], b[1]), min(users, default=None), max(a[3], b[3]), a[4] or b[4], items, False
-
+# What a session had done by received_at. closed: it has ordered or was reminded, so nothing more can come of it.
+SESSION = "session_id string, user_id string, received_at timestamp_ntz, last_step int, items array<int>, closed boolean"
+
+
+def session_rows(events: DataFrame) -> DataFrame:
+    """Log rows in the form of SESSION, each as a session that did nothing else."""
+    kind = F.col("event_type")
+    return events.where("session_id is not null and received_at is not null").select(
+        "session_id",
+        "user_id",
+        "received_at",
+        F.when(kind == "payment_attempt", 4).when(kind == "cart_review", 3).otherwise(0).alias("last_step"),
+        F.when((kind == "item_added") & F.col("item_id").isNotNull(), F.array("item_id")).alias("items"),
+        kind.eqNullSafe("order_complete").alias("closed"),
+    )
 
-def visits(batches: Iterable[pd.DataFrame], silence: int) -> list[tuple]:
-    """A session's new rows, in any order, as visits in order; memory grows with the visits, not with the rows.
 
-    batches have received (microseconds), user_id, event_type and item_id.
-    """
-    found: list[tuple] = []
-    for rows in batches:
-        values = zip(*(rows[c].tolist() for c in ("received", "user_id", "event_type", "item_id")))
-        for received, user, kind, item in values:
-            if not pd.isna(received):
-                items = [int(item)] if kind == "item_added" and not pd.isna(item) else []
-                found.append((int(received), int(received), user, STEPS_WITH_CART.get(kind, 0), kind == ORDERED, items, False))
-        found.sort(key=lambda v: v[0])
-        joined = found[:1]
-        for visit in found[1:]:
-            if visit[0] - joined[-1][1] <= silence:
-                joined[-1] = _join(joined[-1], visit)
-            else:
-                joined.append(visit)
-        found = joined
-    return found
-
-
-def cart_reminders(events: DataFrame, silence: dt.timedelta = SILENCE) -> DataFrame:
-    """The reminders of a stream of log rows that arrive in received_at order; rows without a session only move the clock."""
-    pause = int(silence.total_seconds() * 1_000_000)
-
-    def remind(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = tuple(state.get) if state.exists else OPEN_NOTHING
-        due = None
-        if not state.hasTimedOut:
-            new = [] if key[0] is None or known[6] else visits(batches, pause)
-            for visit in new:
-                if known[0] is not None and visit[0] - known[1] > pause and known[3] and not known[4]:
-                    due = known
-                    break
-                known = visit if known[0] is None else _join(known, visit)
-        elif known[3] and not known[4]:
-            due = known
-        if due or known[4] or known[6]:
-            state.update((None, None, None, 0, False, [], True))
-        elif known[0] is not None:
-            state.update(known)
-            if known[3] and not state.hasTimedOut:
-                # Timers count whole milliseconds and must lie after the clock, so a passed one runs with the next batch.
-                state.setTimeoutTimestamp(max(-(-(known[1] + pause) // 1000), state.getCurrentWatermarkMs() + 1))
-        if due:
-            at = pd.Timestamp(due[1] + pause, unit="us")
-            yield pd.DataFrame({"session_id": [key[0]], "user_id": [due[2]], "due_at": [at], "last_step": [due[3]], "items": [due[5]]})
-
-    # received_at has no zone: the session's zone must be UTC, as build_session sets it.
-    clock = F.col("received_at").cast("timestamp")
-    rows = events.select("session_id", "user_id", "event_type", "item_id", clock.alias("clock"), F.unix_micros(clock).alias("received"))
-    # A millisecond's grace keeps rows that share their time with the last row of the batch before.
+def cart_reminders(known: DataFrame, events: DataFrame, clock: dt.datetime | None, silence: dt.timedelta = SILENCE) -> DataFrame:
+    """The known sessions (SESSION) after the rows of events, received up to clock, with due_at where a reminder has become due."""
+    by_time = Window.partitionBy("session_id").orderBy("received_at")
+    so_far, before = by_time.rowsBetween(Window.unboundedPreceding, 0), by_time.rowsBetween(Window.unboundedPreceding, -1)
+    silent_from = F.col("received_at") + F.lit(silence)
+    pause = F.coalesce(F.lead("received_at").over(by_time), F.lit(clock).cast("timestamp_ntz")) > silent_from
+    left_cart = (F.max("last_step").over(so_far) > 0) & ~F.max("closed").over(so_far)
+    rows = known.unionByName(session_rows(events)).withColumn("due", F.coalesce(pause & left_cart, F.lit(False)))
+    # What comes after the first reminder changes nothing.
     return (
-        rows.withWatermark("clock", "1 millisecond")
+        rows.withColumn("reminded", F.coalesce(F.max("due").over(before), F.lit(False)))
+        .where("not reminded")
         .groupBy("session_id")
-        .applyInPandasWithState(remind, REMINDER, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.max("received_at").alias("received_at"),
+            F.max("last_step").alias("last_step"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            F.max(F.col("closed") | F.col("due")).alias("closed"),
+            F.max(F.when(F.col("due"), silent_from)).alias("due_at"),
+        )
     )
 
 
+def _stored_sessions(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The sessions as the last batch before batch_id left them; closed ones keep no more than their name and time."""
+    numbers = sorted(int(n.partition("=")[2]) for n in child_names(spark, root) if n.startswith("batch_id="))
+    last = next((n for n in reversed(numbers) if n < batch_id and is_committed(spark, f"{root}/batch_id={n}")), None)
+    if last is None:
+        return spark.createDataFrame([], SESSION)
+    kept = [F.when(~F.col("closed"), F.col(c)).alias(c) for c in ("user_id", "last_step", "items")]
+    return spark.read.schema(SESSION).parquet(f"{root}/batch_id={last}").select("session_id", "received_at", "closed", *kept)
+
+
 def cart_reminders_stream(stream: DataFrame, target: str, checkpoint: str, silence: dt.timedelta = SILENCE, available_now: bool = True) -> StreamingQuery:
-    """Append the stream's reminders to the Parquet folder target, each once."""
-    writer = cart_reminders(stream, silence).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start(target)
+    """Append the reminders of a stream of log rows, which arrive in received_at order, to the Parquet folder target, each once.
+
+    Rows without a session only move the clock. What is known of the sessions is kept in the checkpoint folder.
+    """
+    root = f"{checkpoint.rstrip('/')}/sessions"
+    written: list[str] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clock = batch.agg(F.max("received_at")).first()[0]
+        sessions = cart_reminders(_stored_sessions(spark, root, batch_id), batch, clock, silence)
+        written.append(write_batch_once(sessions, root, batch_id))
+        due = spark.read.schema(sessions.schema).parquet(written[-1]).where("due_at is not null")
+        if path_exists(spark, target):
+            # A batch that was stopped halfway runs again: what it has sent stays sent.
+            due = due.join(spark.read.schema(REMINDER).parquet(target).select("session_id"), "session_id", "left_anti")
+        due.select("session_id", "user_id", "due_at", "last_step", "items").write.mode("append").parquet(target)
+        for path in written[:-2]:
+            remove(spark, path)
+            written.remove(path)
+
+    return run_batches(stream, handle, checkpoint, available_now)

@@ -63,6 +63,17 @@ def test_reminders_survive_restarts_and_other_batches(spark, log, scratch):
     assert found == reminders_of(part.collect())
 
 
+def test_reminders_take_one_shuffle_and_no_work_per_session_in_python(spark, log):
+    known = spark.createDataFrame([], reminders.SESSION)
+    plan = reminders.cart_reminders(known, log, dt.datetime(2026, 7, 1))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Pandas" not in plan and "Python" not in plan
+
+
+def test_a_log_without_rows_has_no_reminders(spark, log, scratch):
+    log.limit(0).write.parquet(f"{scratch}/order_events.parquet")
+    assert streams.stream_cart_reminders(spark, scratch).isEmpty()
+
+
 def test_erased_accounts_leave_no_trace(spark, log, scratch):
     users = [r[0] for r in log.groupBy("user_id").count().where("count > 3").orderBy("user_id").limit(5).collect()] + ["nobody"]
     # Made up for the test: a session shared with one of the erased accounts.
