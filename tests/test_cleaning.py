@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.steps import mask_is_complete_prefix
 from funnelkit.operators import audits, cleaning, sessions
-from helpers import event_log, rows_of
+from helpers import event_log, rows_of, same_rows
 
 # Hand-written sessions: one row per event as (session, event type, item, raw time).
 GOLDEN = [
@@ -182,3 +182,22 @@ def test_mixed_heavy_and_ordinary_sessions(spark, sf_small):
     assert mixed.exceptAll(plain).count() == 0 and plain.exceptAll(mixed).count() == 0
     crawler_rows = mixed.where(F.col("session_id") == "ses_crawler")
     assert crawler_rows.count() == 2002 and crawler_rows.agg(F.max("funnel_row_num")).first()[0] == 2002
+
+
+def test_stages_one_by_one_move_ordinary_sessions_once(spark, sf_small):
+    # The stages' own results share the cleaning job's single shuffle by session.
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    inputs = Inputs(spark, sf_small)
+    assert plan(inputs.ordered).count("Exchange hashpartitioning") == 1
+    assert plan(plans.filter_valid_funnels(spark, sf_small)).count("Exchange hashpartitioning") == 1
+
+
+def test_parts_with_heavy_sessions_give_the_same_stages(spark, sf_small):
+    log = spark.read.parquet(f"{sf_small}/order_events.parquet")
+    parted = Inputs(spark, sf_small)
+    parted.heavy = cleaning.stored_heavy_sessions(log, 8)
+    assert len(parted.parts) == 2
+    ordered = cleaning.order_funnel_events(cleaning.standardize_timestamps(cleaning.dedupe_events(log)))
+    assert same_rows(parted.ordered, ordered)
+    valid = [cleaning.filter_valid_funnels(part, in_chunks=n > 0) for n, part in enumerate(parted.ordered_parts)]
+    assert same_rows(cleaning.together(valid), cleaning.filter_valid_funnels(ordered))
