@@ -73,30 +73,27 @@ def _month_number(name: Column) -> Column:
     return F.try_element_at(months, F.lower(name))
 
 
-def time_fields(text: Column, fmt: Column) -> Column:
-    """Struct(year, month, day, hour, minute, second) read from a classified text."""
+def time_parts(text: Column, fmt: Column) -> Column:
+    """[year, month, day, hour, minute] of a classified text, then the second if it has one; 12-hour texts add 0 and a or p."""
+    # Only 12-hour texts reach the regular expression, and only once.
+    twelve_hour = F.regexp_replace(text, F.lit(TWELVE_HOUR_FIELDS_RE), F.lit("$6 $4 $5 $1 $2 0 $3"))
+    spaced = F.when(fmt.isin("canonical", "iso"), F.translate(text, "-T:", "   ")).when(fmt != "unparsed", twelve_hour)
+    return F.split(spaced, " ")
 
-    def sub(start: int, length: int) -> Column:
-        return _int(F.substring(text, start, length))
 
+def time_fields(fmt: Column, parts: Column) -> Column:
+    """Struct(year, month, day, hour, minute, second) from a text's shape and its time_parts."""
     is_24h = fmt.isin("canonical", "iso")
-    # Only 12-hour texts reach the regular expression; Spark may evaluate these
-    # extractions for every row, so other rows pass a null and cost nothing.
-    twelve_text = F.when(fmt.isin("upper", "lower"), text)
-
-    def twelve(idx: int) -> Column:
-        return F.regexp_extract(twelve_text, TWELVE_HOUR_FIELDS_RE, idx)
-
-    clock_hour = _int(twelve(1))
-    pm = F.upper(twelve(3)) == F.lit("P")
-    hour12 = F.when(clock_hour.between(1, 12), (clock_hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
+    hour = _int(F.get(parts, 3))
+    pm = F.upper(F.get(parts, 6)) == F.lit("P")
+    hour12 = F.when(hour.between(1, 12), (hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
     return F.struct(
-        F.when(is_24h, sub(1, 4)).otherwise(_int(twelve(6))).alias("year"),
-        F.when(is_24h, sub(6, 2)).otherwise(_month_number(twelve(4))).alias("month"),
-        F.when(is_24h, sub(9, 2)).otherwise(_int(twelve(5))).alias("day"),
-        F.when(is_24h, sub(12, 2)).otherwise(hour12).alias("hour"),
-        F.when(is_24h, sub(15, 2)).otherwise(_int(twelve(2))).alias("minute"),
-        F.when(fmt == "iso", sub(18, 2)).otherwise(F.lit(0)).alias("second"),
+        _int(F.get(parts, 0)).alias("year"),
+        F.when(is_24h, _int(F.get(parts, 1))).otherwise(_month_number(F.get(parts, 1))).alias("month"),
+        _int(F.get(parts, 2)).alias("day"),
+        F.when(is_24h, hour).otherwise(hour12).alias("hour"),
+        _int(F.get(parts, 4)).alias("minute"),
+        F.coalesce(_int(F.get(parts, 5)), F.lit(0)).alias("second"),
     )
 
 
@@ -141,7 +138,7 @@ def with_event_time(
     out = staged
     if keep_format:
         out = out.withColumnRenamed("_fmt", "time_format")
-    return out.drop("_fmt", "_tf", "_known", "_real")
+    return out.drop("_fmt", "_parts", "_tf", "_known", "_real")
 
 
 _STAGE_CACHE: dict[tuple, list[dict[str, Column]]] = {}
@@ -164,13 +161,14 @@ def _reading_stages(text: str, event_type: str, on_invalid: str) -> list[dict[st
             # Raised in the stage that both results are read from, so it cannot be pruned away.
             message = F.concat(F.lit("impossible event time: "), F.col(text))
             real = F.when(F.col("_known") & ~fields_are_real(F.col("_tf")), F.raise_error(message).cast("boolean")).otherwise(real)
-        std = F.when(
-            F.col("_real"),
-            F.format_string("%04d-%02d-%02d %02d:%02d", f["year"], f["month"], f["day"], f["hour"], f["minute"]),
-        )
+        # 24-hour texts hold the standard form already, but for the T between day and time.
+        written = F.format_string("%04d-%02d-%02d %02d:%02d", f["year"], f["month"], f["day"], f["hour"], f["minute"])
+        same = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 5))
+        std = F.when(F.col("_real"), F.when(F.col("_fmt").isin("canonical", "iso"), same).otherwise(written))
         _STAGE_CACHE[key] = [
             {"_fmt": time_format(F.col(text), F.col(event_type))},
-            {"_tf": time_fields(F.col(text), F.col("_fmt"))},
+            {"_parts": time_parts(F.col(text), F.col("_fmt"))},
+            {"_tf": time_fields(F.col("_fmt"), F.col("_parts"))},
             {"_known": F.col("_fmt") != F.lit("unparsed")},
             {"_real": real},
             {"parsed_ts": parsed, "timestamp_std": std},

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,10 @@ def test_time_format_classes(spark):
     got = {(r.text, r.event_type): r.f for r in df.select("*", time_format(F.col("text"), F.col("event_type")).alias("f")).collect()}
     for text, event, _, fmt in CASES:
         assert got[(text, event)] == fmt
+
+
+def test_the_reading_stays_small_enough_to_be_compiled(spark, sf_small, capsys):
+    # Java runs methods of more than 8000 bytes uncompiled, about five times slower.
+    with_event_time(spark.read.parquet(f"{sf_small}/order_events.parquet")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
