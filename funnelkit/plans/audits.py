@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.timestamps import time_format
 from funnelkit.operators import audits
-from funnelkit.operators.cleaning import with_step_num
+from funnelkit.operators.cleaning import together, with_step_num
 from funnelkit.functions.steps import mask_is_complete_prefix, step_bit
 from funnelkit.plans.inputs import Inputs
 from funnelkit.schemas import UNKNOWN_STEP
@@ -51,7 +51,7 @@ def audit_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_session_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose rows disagree on user, platform, device or area."""
-    return audits.audit_session_attribute_conflicts(Inputs(spark, data_dir).unique)
+    return together([audits.audit_session_attribute_conflicts(part) for part in Inputs(spark, data_dir).unique_parts])
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
