@@ -15,7 +15,8 @@ from funnelkit.schemas import UNKNOWN_STEP
 
 def audit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, distinct, surplus and redelivered rows of the raw log."""
-    return audits.audit_duplicates(Inputs(spark, data_dir).events)
+    i = Inputs(spark, data_dir)
+    return audits.audit_duplicates(i.events, i.heavy)
 
 
 def audit_timestamp_formats(spark: SparkSession, data_dir: str) -> DataFrame:
