@@ -41,7 +41,7 @@ def audit_invalid_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_post_parse_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events written twice with different time texts for the same minute."""
-    return audits.audit_post_parse_duplicates(Inputs(spark, data_dir).standardized)
+    return together([audits.audit_post_parse_duplicates(part) for part in Inputs(spark, data_dir).standardized_parts])
 
 
 def audit_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

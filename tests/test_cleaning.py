@@ -1,3 +1,4 @@
+import datetime as dt
 import itertools
 
 import pytest
@@ -5,6 +6,9 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.steps import mask_is_complete_prefix
 from funnelkit.operators import audits, cleaning, sessions
+from funnelkit.plans import audits as audit_plans
+from funnelkit.plans import cleaning as plans
+from funnelkit.plans.inputs import Inputs
 from helpers import event_log, rows_of, same_rows
 
 # Hand-written sessions: one row per event as (session, event type, item, raw time).
@@ -201,3 +205,27 @@ def test_parts_with_heavy_sessions_give_the_same_stages(spark, sf_small):
     assert same_rows(parted.ordered, ordered)
     valid = [cleaning.filter_valid_funnels(part, in_chunks=n > 0) for n, part in enumerate(parted.ordered_parts)]
     assert same_rows(cleaning.together(valid), cleaning.filter_valid_funnels(ordered))
+
+
+def test_audits_of_sessions_move_ordinary_sessions_once(spark, sf_small):
+    for audit in (audit_plans.audit_session_attribute_conflicts, audit_plans.audit_post_parse_duplicates, audit_plans.audit_duplicates):
+        plan = audit(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1, audit
+
+
+def test_redelivered_rows_are_copies_received_at_another_time(spark):
+    row = lambda minute: ("s", "menu_view", None, "2026-01-05 10:00", None, None, None, None, None, dt.datetime(2026, 1, 5, 10, minute))
+    for copies, want in ((1, (2, 1, 1, 1)), (2, (3, 1, 2, 1)), (3, (4, 1, 3, 1))):
+        events = event_log(spark, [row(0)] * copies + [row(5)])
+        assert tuple(audits.audit_duplicates(events).first()) == want
+
+
+def test_stored_stages_keep_a_session_in_one_file(spark, sf_small, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plans.run_cleaning(spark, spark.read.parquet(f"{sf_small}/order_events.parquet"), scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = spark.read.parquet(f"{scratch}/events_unique").select("session_id", F.input_file_name().alias("file")).distinct()
+    assert files.select("file").distinct().count() > 1
+    assert files.groupBy("session_id").count().where("count > 1").isEmpty()
