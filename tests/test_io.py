@@ -1,16 +1,18 @@
 """Loaders, snapshots and the CSV export."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from funnelkit.operators import audits
 from funnelkit.operators.cleaning import CLEANED_COLUMNS
 from funnelkit.plans.loading import export_cleaned
 from funnelkit.schemas import TABLE_RULES
 from funnelkit.sources import loaders
-from funnelkit.sources.sinks import SnapshotExists, write_snapshot
+from funnelkit.sources.sinks import SnapshotExists, export_csv, read_csv, write_snapshot
 from helpers import event_log
 from test_analytics import CLEANED_SCHEMA
 
@@ -127,3 +129,10 @@ def test_numeric_range_boundary_is_exact(spark):
     )
     report = {(r.rule, r.column_name): r.violations for r in audits.check_constraints({"order_events": events}).collect()}
     assert report[("numeric_range", "order_value")] == 1
+
+
+def test_csv_export_keeps_files_small(spark, scratch):
+    export_csv(spark.range(25).coalesce(1).selectExpr("id", "'a\nb' text"), f"{scratch}/out", rows_per_file=10)
+    assert len([n for n in os.listdir(f"{scratch}/out") if n.endswith(".csv")]) == 3
+    back = read_csv(spark, f"{scratch}/out", StructType.fromDDL("id long, text string"))
+    assert sorted(r[0] for r in back.collect()) == list(range(25))
