@@ -174,6 +174,8 @@ def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, similarity
 
 def _merged(homes: DataFrame, links: DataFrame) -> DataFrame:
     """homes (node, home) after the links (node, center) have joined their classes; home is the smallest text of the class."""
+    if links.isEmpty():
+        return homes
     across = _beside(links, homes, "home").select(F.col("a").alias("node"), F.col("b").alias("center"))
     joined = connected_components(_ordered(across)).withColumnRenamed("node", "home")
     return homes.join(joined, "home", "left").select("node", F.coalesce("root", "home").alias("home")).checkpoint()

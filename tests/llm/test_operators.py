@@ -107,6 +107,16 @@ def test_a_row_without_an_id_leaves_its_class_whole(spark):
     assert sorted(r["doc_id"] or 0 for r in near_duplicates.drop_near_duplicates(docs).collect()) == [0, 0, 3]
 
 
+def test_links_that_form_stars_already_need_no_further_pass(spark, monkeypatch):
+    links = spark.createDataFrame([(1, k) for k in range(2, 9)] + [(10, 11)], "a long, b long")
+    frame, stored = type(links), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **b: stored.append(1) or checkpoint(self, *a, **b))
+    found = {r["node"]: r["root"] for r in connected_components(links).collect()}
+    assert found == {**dict.fromkeys(range(1, 9), 1), 10: 10, 11: 10}
+    assert len(stored) == 1
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 40)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
