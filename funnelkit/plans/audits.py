@@ -106,20 +106,19 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("timestamp_std").isNotNull()
         & (F.col("timestamp_funnel_aligned") > F.col("timestamp_std"))
     )
-    per_session = (
-        ordered.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.bit_or(step_bit(F.col("funnel_step_num"))).alias("_mask"),
-            F.count_if(moved).alias("_moved"),
-        )
+    per_session = ordered.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.bit_or(step_bit(F.col("funnel_step_num"))).alias("_mask"),
+        F.count_if(moved).alias("_moved"),
     )
-    valid = mask_is_complete_prefix(F.col("_mask"))
+    # Rows without a session are left out of the sums, not filtered: a filter would be pushed down to the log,
+    # which would then be shuffled once for the row figures and once more for these.
+    named = F.col("session_id").isNotNull()
+    valid = named & mask_is_complete_prefix(F.col("_mask"))
     sess = per_session.agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.col("_moved") > 0).alias("out_of_order_sessions"),
-        F.count_if(~valid).alias("invalid_sessions"),
+        F.count("session_id").alias("sessions"),
+        F.count_if(named & (F.col("_moved") > 0)).alias("out_of_order_sessions"),
+        F.count_if(named & ~valid).alias("invalid_sessions"),
         F.count_if(valid).alias("valid_sessions"),
         F.coalesce(F.sum(F.when(valid, F.col("_rows"))), F.lit(0)).alias("cleaned_rows"),
     )

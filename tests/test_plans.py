@@ -54,3 +54,8 @@ def test_the_log_is_deduplicated_once(spark, sf_small, monkeypatch):
         counted.clear()
         job(spark, sf_small)
         assert counted == [["session_id:string"]]
+
+
+def test_cleaning_report_reads_the_log_alike_for_all_its_figures(spark, sf_small):
+    # Equal reads share one shuffle; a filter in one of them would make them differ.
+    assert set(re.findall(r"PushedFilters: \[([^\]]*)\]", _plan(audits.cleaning_report(spark, sf_small)))) == {""}
