@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import estimates, findings, forecast, periods, model, paths, revenue, sketches, stats
+from funnelkit.operators import estimates, findings, forecast, periods, model, paths, revenue, sessions, sketches, stats
 from funnelkit.operators.conversion import dropoff_by_platform
 from funnelkit.plans.inputs import Inputs, stored
 
@@ -18,7 +18,9 @@ def funnel_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_markov_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return paths.funnel_markov_completion(spark, i.cleaned, i.facts, i.heavy)
+    # The model goes over the cleaned events several times; stored, they are worked out once.
+    cleaned = stored(i.cleaned, "events_cleaned")
+    return paths.funnel_markov_completion(spark, cleaned, sessions.session_facts(cleaned), i.heavy)
 
 
 def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,10 @@ def test_the_log_is_deduplicated_once(spark, sf_small, monkeypatch):
 def test_cleaning_report_reads_the_log_alike_for_all_its_figures(spark, sf_small):
     # Equal reads share one shuffle; a filter in one of them would make them differ.
     assert set(re.findall(r"PushedFilters: \[([^\]]*)\]", _plan(audits.cleaning_report(spark, sf_small)))) == {""}
+
+
+def test_the_markov_model_goes_over_stored_events(spark, sf_small, monkeypatch):
+    given = []
+    monkeypatch.setattr(behaviour.paths, "funnel_markov_completion", lambda spark, cleaned, facts, heavy: given.extend([cleaned, facts]))
+    behaviour.funnel_markov_completion(spark, sf_small)
+    assert len(given) == 2 and all("Window" not in _plan(df) for df in given)
