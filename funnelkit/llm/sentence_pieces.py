@@ -21,7 +21,8 @@ from funnelkit.llm.piece_vocabulary import SPACE, load_vocabulary
 from funnelkit.llm.words import in_pieces
 
 MARK = b"\xff"  # the space mark in indexed text; no UTF-8 text has this byte
-WORDS_AT_ONCE = 25_000  # words whose suffixes are sorted together
+WORDS_AT_ONCE = 12_500  # words whose suffixes are sorted together
+TEXT_AT_ONCE = 512 << 10  # bytes of text split into words together; each word is an object of its own
 MAX_WORDS = 250_000  # words kept from batch to batch; beyond it they are encoded anew
 
 
@@ -172,6 +173,11 @@ class PieceEncoder:
             return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
         return ids, ends
 
+    def encode_column(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(row, ids, first) of runs of whole texts, the first of which stands at that row; see encode."""
+        for at, part in in_pieces(texts, TEXT_AT_ONCE):
+            yield at, *self.encode(part.to_pylist())
+
 
 class PieceDecoder:
     """Joins pieces back to text; a space mark is a space, byte pieces are bytes."""
@@ -208,9 +214,8 @@ def encode_pieces(texts: DataFrame, model_file: str, text_column: str = "text",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model_file)
         for batch in batches:
-            for at, part in in_pieces(batch.column(text_column), 2 << 20):
-                ids, first = encoder.encode(part.to_pylist())
-                arrays = [*batch.slice(at, len(part)).columns, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))]
+            for at, ids, first in encoder.encode_column(batch.column(text_column)):
+                arrays = [*batch.slice(at, len(first) - 1).columns, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))]
                 yield pa.RecordBatch.from_arrays(arrays, schema.names)
 
     return texts.mapInArrow(encode, schema)

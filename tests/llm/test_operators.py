@@ -6,6 +6,7 @@ All rows are made up for the tests.
 import os
 import random
 import textwrap
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from funnelkit.llm import license_scan, merkle, mixing, near_duplicates, permutation_search, repeated_lines
 from funnelkit.llm.chat_format import conversation_digests, escape, format_turns, read_segment, text_parts, unescape
 from funnelkit.llm.components import connected_components
-from funnelkit.llm.sentence_pieces import decode_pieces, encode_pieces
+from funnelkit.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces
 from funnelkit.llm.token_counts import count_tokens
 from funnelkit.llm.toxicity import fit_tagger, score_toxicity
 
@@ -300,3 +301,19 @@ def test_a_word_put_in_front_leaves_texts_alike(spark):
     text = sentence(1, 200)
     a, b = (merkle.fingerprint(F.col(x)) for x in "ab")
     assert spark.createDataFrame([(text, f"new {text}")], "a string, b string").select(merkle.likeness(a, b)).first()[0] > 0.9
+
+
+def test_encoding_a_large_batch_needs_little_memory():
+    # Made-up texts of made-up words, 2.7 MB together.
+    choose = random.Random(1)
+    words = ["".join(choose.choices("abcdefgh", k=5)) for _ in range(2000)]
+    texts = pa.array([" ".join(choose.choices(words, k=300)) for _ in range(1500)])
+    encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder.encode([" ".join(words)])
+    tracemalloc.start()
+    try:
+        rows = sum(len(first) - 1 for _, _, first in encoder.encode_column(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1500 and peak < 25e6
