@@ -12,9 +12,9 @@ A text in none of these shapes is "unparsed" and yields null. A text in one of t
 shapes that names no real time (30 February, hour 25, month "Smarch") is "impossible":
 the strict reading fails the job on it, the lenient reading yields null.
 
-All parsing is done with regular expressions and integer arithmetic on the extracted
-fields, then make_timestamp_ntz, so no session time zone or daylight-saving rule can
-shift a wall-clock time.
+A 24-hour text that has its shape is cast as it stands. The fields of a 12-hour text are taken out by a
+regular expression and go through integer arithmetic and make_timestamp_ntz. All times are zone-less, so no
+session time zone or daylight-saving rule can shift a wall-clock time.
 """
 
 from __future__ import annotations
@@ -73,40 +73,39 @@ def _month_number(name: Column) -> Column:
     return F.try_element_at(months, F.lower(name))
 
 
+def is_24h(fmt: Column) -> Column:
+    """True for the shapes that Spark reads by itself."""
+    return fmt.isin("canonical", "iso")
+
+
 def time_parts(text: Column, fmt: Column) -> Column:
-    """[year, month, day, hour, minute] of a classified text, then the second if it has one; 12-hour texts add 0 and a or p."""
-    # Only 12-hour texts reach the regular expression, and only once.
-    twelve_hour = F.regexp_replace(text, F.lit(TWELVE_HOUR_FIELDS_RE), F.lit("$6 $4 $5 $1 $2 0 $3"))
-    spaced = F.when(fmt.isin("canonical", "iso"), F.translate(text, "-T:", "   ")).when(fmt != "unparsed", twelve_hour)
-    return F.split(spaced, " ")
+    """[year, month, day, hour, minute, a or p] of a classified 12-hour text, else null."""
+    fields = F.regexp_replace(text, F.lit(TWELVE_HOUR_FIELDS_RE), F.lit("$6 $4 $5 $1 $2 $3"))
+    return F.when(~is_24h(fmt) & (fmt != "unparsed"), F.split(fields, " "))
 
 
-def time_fields(fmt: Column, parts: Column) -> Column:
-    """Struct(year, month, day, hour, minute, second) from a text's shape and its time_parts."""
-    is_24h = fmt.isin("canonical", "iso")
+def time_fields(parts: Column) -> Column:
+    """Struct(year, month, day, hour, minute) from the time_parts of a 12-hour text."""
     hour = _int(F.get(parts, 3))
-    pm = F.upper(F.get(parts, 6)) == F.lit("P")
-    hour12 = F.when(hour.between(1, 12), (hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0)))
-    return F.struct(
+    pm = F.upper(F.get(parts, 5)) == F.lit("P")
+    return F.when(parts.isNotNull(), F.struct(
         _int(F.get(parts, 0)).alias("year"),
-        F.when(is_24h, _int(F.get(parts, 1))).otherwise(_month_number(F.get(parts, 1))).alias("month"),
+        _month_number(F.get(parts, 1)).alias("month"),
         _int(F.get(parts, 2)).alias("day"),
-        F.when(is_24h, hour).otherwise(hour12).alias("hour"),
+        F.when(hour.between(1, 12), (hour % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))).alias("hour"),
         _int(F.get(parts, 4)).alias("minute"),
-        F.coalesce(_int(F.get(parts, 5)), F.lit(0)).alias("second"),
-    )
+    ))
 
 
 def fields_are_real(fields: Column) -> Column:
     """True when the extracted fields name a real wall-clock time."""
     y, mo, d = fields["year"], fields["month"], fields["day"]
-    h, mi, s = fields["hour"], fields["minute"], fields["second"]
+    h, mi = fields["hour"], fields["minute"]
     ok = (
         y.isNotNull()
         & mo.between(1, 12)
         & h.between(0, 23)
         & mi.between(0, 59)
-        & s.between(0, 59)
         & (d >= 1)
     )
     return F.coalesce(ok & (d <= _days_in_month(y, mo)), F.lit(False))
@@ -125,7 +124,7 @@ def with_event_time(
     the minute. on_invalid='error' fails on impossible times, 'null' turns them into
     nulls. With keep_format the shape class is kept as column time_format.
 
-    The reading is staged in separate projections (shape, then fields, then checks),
+    The reading is staged in separate projections (shape, then fields, then time),
     each referring to the previous stage's columns, so every regular expression runs
     once per row and the expression trees stay small.
     """
@@ -138,7 +137,7 @@ def with_event_time(
     out = staged
     if keep_format:
         out = out.withColumnRenamed("_fmt", "time_format")
-    return out.drop("_fmt", "_parts", "_tf", "_known", "_real")
+    return out.drop("_fmt", "_parts", "_tf", "_read", "_time")
 
 
 _STAGE_CACHE: dict[tuple, list[dict[str, Column]]] = {}
@@ -153,25 +152,25 @@ def _reading_stages(text: str, event_type: str, on_invalid: str) -> list[dict[st
     active = SparkContext._active_spark_context
     key = (id(active._jsc) if active is not None else None, text, event_type, on_invalid)
     if key not in _STAGE_CACHE:
-        f = F.col("_tf")
-        ts = F.make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], f["second"])
-        parsed = F.when(F.col("_real"), ts)
-        real = F.col("_known") & fields_are_real(F.col("_tf"))
+        f, fmt = F.col("_tf"), F.col("_fmt")
+        made = F.when(fields_are_real(f), F.make_timestamp_ntz(f["year"], f["month"], f["day"], f["hour"], f["minute"], F.lit(0)))
+        read = F.when(is_24h(fmt), F.col(text).try_cast("timestamp_ntz")).when(f.isNotNull(), made)
+        time = F.col("_read")
         if on_invalid == "error":
             # Raised in the stage that both results are read from, so it cannot be pruned away.
             message = F.concat(F.lit("impossible event time: "), F.col(text))
-            real = F.when(F.col("_known") & ~fields_are_real(F.col("_tf")), F.raise_error(message).cast("boolean")).otherwise(real)
+            time = F.when(time.isNull() & (fmt != "unparsed"), F.raise_error(message).cast("timestamp_ntz")).otherwise(time)
         # 24-hour texts hold the standard form already, but for the T between day and time.
         written = F.format_string("%04d-%02d-%02d %02d:%02d", f["year"], f["month"], f["day"], f["hour"], f["minute"])
-        same = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 5))
-        std = F.when(F.col("_real"), F.when(F.col("_fmt").isin("canonical", "iso"), same).otherwise(written))
+        iso = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 5))
+        std = F.when(F.col("_time").isNotNull(), F.when(fmt == "canonical", F.col(text)).when(fmt == "iso", iso).otherwise(written))
         _STAGE_CACHE[key] = [
             {"_fmt": time_format(F.col(text), F.col(event_type))},
-            {"_parts": time_parts(F.col(text), F.col("_fmt"))},
-            {"_tf": time_fields(F.col("_fmt"), F.col("_parts"))},
-            {"_known": F.col("_fmt") != F.lit("unparsed")},
-            {"_real": real},
-            {"parsed_ts": parsed, "timestamp_std": std},
+            {"_parts": time_parts(F.col(text), fmt)},
+            {"_tf": time_fields(F.col("_parts"))},
+            {"_read": read},
+            {"_time": time},
+            {"parsed_ts": F.col("_time"), "timestamp_std": std},
         ]
     return _STAGE_CACHE[key]
 

@@ -95,3 +95,10 @@ def test_the_reading_stays_small_enough_to_be_compiled(spark, sf_small, capsys):
     with_event_time(spark.read.parquet(f"{sf_small}/order_events.parquet")).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_24_hour_texts_are_not_taken_apart(spark, sf_small):
+    # They are most of a log; splitting them into fields takes twice as long as the cast.
+    timed = with_event_time(spark.read.parquet(f"{sf_small}/order_events.parquet"))
+    plan = timed._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_cast(timestamp#" in plan and "translate(" not in plan
