@@ -43,6 +43,9 @@ from funnelkit.session import checkpoint_root
 # Sessions with more rows than this are ranked in (step, minute) chunks.
 HEAVY_SESSION_ROWS = 1_000_000
 
+# Rows are counted per bucket of sessions before any session is counted by itself.
+COUNT_BUCKETS = 16_384
+
 # Order of a session's events: funnel step, recorded minute, then the remaining
 # columns as tie-breakers so that the numbering is deterministic.
 TIE_BREAK_COLUMNS = ["user_id", "item_id", "event_type", "platform", "device", "area", "order_value"]
@@ -115,9 +118,15 @@ def split_sessions(df: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def stored_heavy_sessions(events: DataFrame, min_rows: int = HEAVY_SESSION_ROWS) -> DataFrame:
-    """The list of heavy_sessions, stored, so that jobs over the same log can share it."""
+    """The list of heavy_sessions, stored, so that jobs over the same log can share it.
+
+    Only a bucket of sessions with more than min_rows rows can hold a heavy session, so the sessions of all
+    other buckets are never counted one by one.
+    """
     checkpoint_root(events.sparkSession)
-    return heavy_sessions(events, min_rows).checkpoint()
+    bucket = F.pmod(F.xxhash64("session_id"), F.lit(COUNT_BUCKETS)).cast("int")
+    full = events.groupBy(bucket.alias("_bucket")).count().where(F.col("count") > F.lit(min_rows)).select("_bucket").checkpoint()
+    return heavy_sessions(events.join(F.broadcast(full), bucket == F.col("_bucket"), "left_semi"), min_rows).checkpoint()
 
 
 def split_by_size(
@@ -154,14 +163,24 @@ def with_funnel_step(df: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -> Dat
     return df.withColumn("funnel_step", funnel_step(F.col("event_type"), steps))
 
 
-def rank_by_window(df: DataFrame) -> DataFrame:
-    """funnel_row_num and timestamp_funnel_aligned with one window per whole session."""
+def steps_seen(step_num: Column) -> Column:
+    """Aggregate: bit k-1 set when known step k is among the rows."""
+    return F.bit_or(step_bit(step_num))
+
+
+def rank_by_window(df: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) -> DataFrame:
+    """funnel_row_num and timestamp_funnel_aligned with one window per whole session.
+
+    The same pass gives _mask, the session's known steps (see steps_seen).
+    """
     w = Window.partitionBy("session_id").orderBy(*_asc(FUNNEL_ORDER))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.select(
         "*",
         F.row_number().over(w).cast("long").alias("funnel_row_num"),
         F.max("timestamp_std").over(running).alias("timestamp_funnel_aligned"),
+        steps_seen(known_step(F.col("funnel_step"), steps)).over(whole).alias("_mask"),
     )
 
 
@@ -215,6 +234,7 @@ def order_funnel_events(
     heavy_session_rows: int = HEAVY_SESSION_ROWS,
     heavy: DataFrame | None = None,
     in_chunks: bool | None = None,
+    with_mask: bool = False,
 ) -> DataFrame:
     """Numbers each session's events in funnel order and aligns their times.
 
@@ -225,16 +245,17 @@ def order_funnel_events(
     timestamp_funnel_aligned is the running maximum of timestamp_std in that order.
     heavy: the heavy sessions, if they are known (see split_by_size). in_chunks: True for a part that holds only
     heavy sessions and False for one that holds none (see session_parts); by default they are told apart here.
+    with_mask: keep each session's _mask for filter_valid_funnels; only where in_chunks is False.
     """
     df = with_funnel_step(standardized, steps)
     if in_chunks is None:
         normal, heavy = split_by_size(df, heavy_session_rows, heavy)
-        out = rank_by_window(normal)
+        out = rank_by_window(normal, steps).drop("_mask")
         if heavy is not None:
             out = out.unionByName(rank_by_chunks(heavy))
     else:
-        out = rank_by_chunks(df) if in_chunks else rank_by_window(df)
-    out = out.select(*ORDERED_COLUMNS)
+        out = rank_by_chunks(df) if in_chunks else rank_by_window(df, steps)
+    out = out.select(*ORDERED_COLUMNS, *(["_mask"] if with_mask else []))
     return out.orderBy("session_id", "funnel_row_num") if sort else out
 
 
@@ -250,7 +271,7 @@ def step_masks(df: DataFrame) -> DataFrame:
     return (
         df.where(F.col("funnel_step_num").isNotNull())
         .groupBy("session_id")
-        .agg(F.bit_or(step_bit(F.col("funnel_step_num"))).alias("_mask"))
+        .agg(steps_seen(F.col("funnel_step_num")).alias("_mask"))
     )
 
 
@@ -264,13 +285,15 @@ def filter_valid_funnels(
     a valid session stay. The per-session mask is a partial aggregate, so heavy
     sessions pre-aggregate before the shuffle; the semi join is left to AQE, which
     splits skewed partitions. With in_chunks=False, for rows without heavy sessions, a window
-    over each session takes their place, which moves no row of a session that is in one partition.
+    over each session takes their place, which moves no row of a session that is in one partition. Rows
+    that bring their session's _mask need no window.
     """
     df = with_step_num(ordered, steps)
     if not in_chunks:
-        mask = F.bit_or(step_bit(F.col("funnel_step_num"))).over(Window.partitionBy("session_id"))
+        if "_mask" not in df.columns:
+            df = df.withColumn("_mask", steps_seen(F.col("funnel_step_num")).over(Window.partitionBy("session_id")))
         kept = F.col("session_id").isNotNull() & mask_is_complete_prefix(F.col("_mask"))
-        return df.withColumn("_mask", mask).where(kept).select(*CLEANED_COLUMNS)
+        return df.where(kept).select(*CLEANED_COLUMNS)
     valid = (
         step_masks(df.where(F.col("session_id").isNotNull()))
         .where(mask_is_complete_prefix(F.col("_mask")))
@@ -293,7 +316,7 @@ def session_quality(ordered: DataFrame, steps: Sequence[str] = DEFAULT_STEPS) ->
 
 
 def _clean_part(unique: DataFrame, steps: Sequence[str], on_invalid: str, in_chunks: bool) -> DataFrame:
-    ordered = order_funnel_events(standardize_timestamps(unique, on_invalid), steps, in_chunks=in_chunks)
+    ordered = order_funnel_events(standardize_timestamps(unique, on_invalid), steps, in_chunks=in_chunks, with_mask=not in_chunks)
     return filter_valid_funnels(ordered, steps, in_chunks)
 
 

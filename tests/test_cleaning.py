@@ -229,3 +229,23 @@ def test_stored_stages_keep_a_session_in_one_file(spark, sf_small, scratch):
     files = spark.read.parquet(f"{scratch}/events_unique").select("session_id", F.input_file_name().alias("file")).distinct()
     assert files.select("file").distinct().count() > 1
     assert files.groupBy("session_id").count().where("count > 1").isEmpty()
+
+
+def test_heavy_sessions_are_found_in_full_buckets_only(spark, monkeypatch):
+    # Seven sessions of 1 to 7 rows and ten rows without a session, in two buckets and in one for each.
+    log = spark.createDataFrame([(f"s{n}",) for n in range(1, 8) for _ in range(n)] + [(None,)] * 10, "session_id string")
+    for buckets in (2, 16_384):
+        monkeypatch.setattr(cleaning, "COUNT_BUCKETS", buckets)
+        for least, heavy in ((5, {"s6", "s7", None}), (10, set())):
+            assert {r[0] for r in cleaning.stored_heavy_sessions(log, least).collect()} == heavy
+    counted = []
+    plain = cleaning.heavy_sessions
+    monkeypatch.setattr(cleaning, "heavy_sessions", lambda events, *a: counted.append(events.count()) or plain(events, *a))
+    cleaning.stored_heavy_sessions(log, 10)
+    assert counted == [0]
+
+
+def test_cleaning_goes_over_each_session_in_one_window(spark, sf_small):
+    log = spark.read.parquet(f"{sf_small}/order_events.parquet")
+    plan = cleaning.clean_events(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Window [") == 1
